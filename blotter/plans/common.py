@@ -76,6 +76,31 @@ t AS (
 )"""
 
 
-def with_current(body: str) -> str:
-    """A reference query over the current-incident CTEs."""
-    return f"WITH {CURRENT_CTES_SQL}\n{body}"
+def with_current(body: str, ctes: str = "") -> str:
+    """A reference query over the current-incident CTEs, plus ``ctes``."""
+    extra = f",\n{ctes.strip().lstrip(',')}" if ctes.strip() else ""
+    return f"WITH {CURRENT_CTES_SQL}{extra}\n{body}"
+
+
+def p_value_sql(t: str, df: str) -> str:
+    """Two-sided Student t p-value for integer df, as a closed-form series:
+    for even df, 1 - sin(a) * sum_k c_k cos(a)^(2k); for odd df,
+    1 - (2 / pi) * (a + sin(a) * sum_k d_k cos(a)^(2k+1)), with a = atan(|t| / sqrt(df))."""
+    sin = f"(abs({t}) / sqrt({df} + {t} * {t}))"
+    lncos = f"(0.5 * ln({df} / ({df} + {t} * {t})))"
+    even = (
+        f"(1 - {sin} * list_sum(list_transform(range(0, CAST({df} / 2 AS BIGINT)), "
+        f"lambda k: exp(lgamma(k + 0.5) - lgamma(0.5) - lgamma(k + 1) + 2 * k * {lncos}))))"
+    )
+    odd = (
+        f"(1 - 2 / pi() * (atan(abs({t}) / sqrt({df})) + {sin} * coalesce(list_sum(list_transform("
+        f"range(0, CAST(({df} - 1) / 2 AS BIGINT)), "
+        f"lambda k: exp(lgamma(k + 1) + lgamma(1.5) - lgamma(k + 1.5) + (2 * k + 1) * {lncos}))), 0)))"
+    )
+    return f"CASE WHEN {t} IS NULL OR {df} < 1 THEN NULL WHEN CAST({df} AS BIGINT) % 2 = 0 THEN {even} ELSE {odd} END"
+
+
+def ttest_sql(inner: str, by: str = "") -> str:
+    """Wrap a query giving (by, n1, n2, mean_diff, t, df) with the p column."""
+    sel = f"{by}, " if by else ""
+    return f"SELECT {sel}n1, n2, mean_diff, t, df, {p_value_sql('t', 'df')} AS p FROM ({inner})"
