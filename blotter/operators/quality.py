@@ -112,7 +112,7 @@ def quarantine_checks(extract: DataFrame, codes: DataFrame) -> DataFrame:
     ]
     failed = F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks])
     reasons = F.filter(failed, lambda x: x.isNotNull())
-    return df.drop("_code_ok").withColumn("reasons", reasons)
+    return df.withColumn("reasons", reasons).drop("_code_ok")
 
 
 def quarantined(extract: DataFrame, codes: DataFrame) -> DataFrame:
