@@ -37,7 +37,7 @@ RECORD_COLUMNS = (
 def file_day(file_name: str | Column) -> Column:
     """The date written in a delta file name after ``delta_``."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.try_to_date(F.regexp_extract(c, r"^delta_(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(c, r"^delta_(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def field(i: int) -> Column:
