@@ -59,7 +59,7 @@ def lag_features(timed: DataFrame, lags: int = 5) -> DataFrame:
     weeks = (last - first).days // 7 + 1
     if weeks <= lags:
         return rows.sparkSession.createDataFrame([], schema)
-    ser = weekly_series(rows, ["flag", "beat"], first, weeks)
+    ser = S.spread(weekly_series(rows, ["flag", "beat"], first, weeks))
     s = F.col("series")
     start = F.lit(first)
 

@@ -14,6 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before per-row work that multiplies them.
+
+    Per-key series tables are small in bytes, so adaptive execution packs
+    them into few partitions; expanding them (one row per period, or a
+    model's many passes) would then run in a single task. An explicit
+    partition count is kept by adaptive execution."""
+    return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def cell_counts(df: DataFrame, keys: list[str], period: Column) -> DataFrame:
     """Rows per (keys, period index); ``period`` yields an int index."""
     return df.groupBy(*keys, period.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
@@ -22,11 +32,24 @@ def cell_counts(df: DataFrame, keys: list[str], period: Column) -> DataFrame:
 def dense_series(df: DataFrame, keys: list[str], period: Column, length: int) -> DataFrame:
     """One row per key present in ``df`` with ``series``: array<bigint> of
     ``length`` counts, index i holding the rows whose period index is i and 0
-    where none. Rows whose index lies outside [0, length) are ignored."""
+    where none. Rows whose index lies outside [0, length) are ignored.
+
+    A key's cells are sorted by period and the array is built in one linear
+    pass: each cell contributes the zeros of the gap before it, then its
+    count, and zeros pad the end.
+    """
     cells = cell_counts(df, keys, period).where((F.col("_p") >= 0) & (F.col("_p") < length))
-    per_key = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_p", "_n"))).alias("_m"))
-    series = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0).cast("bigint")))
-    return per_key.select(*keys, series.alias("series"))
+    per_key = cells.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_p", "_n"))).alias("_c"))
+    c = F.col("_c")
+    zero = F.lit(0).cast("bigint")
+
+    def piece(e: Column, j: Column) -> Column:
+        prev_end = F.when(j == 0, F.lit(0)).otherwise(c[j - 1]["_p"] + 1)
+        return F.concat(F.array_repeat(zero, e["_p"] - prev_end), F.array(e["_n"]))
+
+    body = F.flatten(F.transform(c, piece))
+    tail = F.array_repeat(zero, F.lit(length - 1) - c[F.size(c) - 1]["_p"])
+    return per_key.select(*keys, F.concat(body, tail).alias("series"))
 
 
 def densify_keys(keys_df: DataFrame, series_df: DataFrame, keys: list[str], length: int) -> DataFrame:

@@ -3,7 +3,7 @@ change, weekly anomalies and quantiles, and distinct-block estimates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.values import is_valid_beat
@@ -69,16 +69,23 @@ def beat_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
     Series run over the years of the range that have any such incident; the
     ranked pairs are written as CSV, one column per beat."""
-    rows = _beats_in(spark, folder, 2015, 2019)
-    observed = sorted(r[0] for r in rows.select("yr").distinct().collect())
-    ser = S.dense_series(rows, ["beat"], S.year_index(F.col("yr"), 2015), 5)
-    keep = [y - 2015 for y in observed]
-    ser = ser.withColumn("series", F.filter("series", lambda x, i: i.isin(keep)))
-    out = _ranked(CR.top_correlated_pairs(ser, "beat", 300))
+    out = pair_correlation_ranking(timed(spark, folder))
     write_csv_report(out, scratch_path(spark, "beat_pair_correlation"), ["rank"])
     return out
 
 
+def pair_correlation_ranking(timed_df: DataFrame, first: int = 2015, last: int = 2019, k: int = 300) -> DataFrame:
+    """Top-k valid-beat pairs by Pearson r of yearly counts over the years of
+    the range that have incidents. The observed years are at most
+    last - first + 1 values."""
+    rows = valid_beat_rows(timed_df).where(F.col("yr").between(first, last))
+    observed = sorted(r[0] for r in rows.select("yr").distinct().collect())
+    ser = S.dense_series(rows, ["beat"], S.year_index(F.col("yr"), first), last - first + 1)
+    keep = [y - first for y in observed]
+    ser = ser.withColumn("series", F.filter("series", lambda x, i: i.isin(keep)))
+    return _ranked(CR.top_correlated_pairs(ser, "beat", k))
+
+
 BEAT_PAIR_CORRELATION_SQL = with_current(
     """SELECT CAST(row_number() OVER (ORDER BY round(r, 9) DESC, beat_a, beat_b) AS INTEGER) AS rank, beat_a, beat_b, r
 FROM p WHERE r IS NOT NULL QUALIFY rank <= 300""",
@@ -142,36 +149,37 @@ def beat_weekly_anomalies(spark: SparkSession, folder: str, history: int = 8, th
     """Beat-weeks whose count is at least ``threshold`` population standard
     deviations above the mean of the beat's previous ``history`` weeks.
 
-    Each beat's weekly series is dense over the calendar; the comparison uses
-    exact integer sums, so no rounding decides a borderline week."""
+    Each beat's weekly series is dense over the calendar, so the trailing
+    window runs over a partition bounded by the calendar length. The test
+    uses exact integer sums (h * n - S >= 0 and (h * n - S)^2 >= t^2 (h Q - S^2)),
+    so no rounding decides a borderline week."""
     rows = valid_beat_rows(timed(spark, folder))
     bounds = calendar_bounds(rows)
+    empty = "beat string, week_start date, n bigint, mean_8 double, std_8 double, z double"
     if bounds is None:
-        return spark.createDataFrame([], "beat string, week_start date, n bigint, mean_8 double, std_8 double, z double")
+        return spark.createDataFrame([], empty)
     first, last = bounds
     weeks = (last - first).days // 7 + 1
+    if weeks <= history:
+        return spark.createDataFrame([], empty)
     ser = weekly_series(rows, ["beat"], first, weeks)
-    s = F.col("series")
+    long = ser.select("beat", F.posexplode("series").alias("i", "n"))
+    w = Window.partitionBy("beat").orderBy("i").rowsBetween(-history, -1)
     h = history
-
-    def at(i):
-        window = F.slice(s, i - h + 1, h)
-        total = F.aggregate(window, F.lit(0).cast("bigint"), lambda a, x: a + x)
-        squares = F.aggregate(window, F.lit(0).cast("bigint"), lambda a, x: a + x * x)
-        spread = total * total * -1 + squares * h          # h^2 * variance
-        lead = s[i] * h - total                             # h * (n - mean)
-        keep = (spread > 0) & (lead >= 0) & (lead * lead >= F.lit(threshold * threshold) * spread)
-        std = F.sqrt(spread.cast("double")) / h
-        return F.struct(
-            F.date_add(F.lit(first), i * 7).alias("week_start"), s[i].alias("n"),
-            (total.cast("double") / h).alias("mean_8"), std.alias("std_8"),
-            (lead.cast("double") / F.sqrt(spread.cast("double"))).alias("z"), keep.alias("_keep"),
-        )
-
-    if weeks <= h:
-        return spark.createDataFrame([], "beat string, week_start date, n bigint, mean_8 double, std_8 double, z double")
-    cand = F.filter(F.transform(F.sequence(F.lit(h), F.lit(weeks - 1)), at), lambda r: r["_keep"])
-    return ser.select("beat", F.inline(cand)).drop("_keep")
+    stats = long.select(
+        "beat", "i", "n", F.sum("n").over(w).alias("s"), F.sum(F.col("n") * F.col("n")).over(w).alias("q"),
+    ).where(F.col("i") >= h)
+    spread = F.col("q") * h - F.col("s") * F.col("s")      # h^2 * variance
+    lead = F.col("n") * h - F.col("s")                     # h * (n - mean)
+    keep = (spread > 0) & (lead >= 0) & (lead * lead >= F.lit(threshold * threshold) * spread)
+    return stats.where(keep).select(
+        "beat",
+        F.date_add(F.lit(first), (F.col("i") * 7).cast("int")).alias("week_start"),
+        "n",
+        (F.col("s") / h).alias("mean_8"),
+        (F.sqrt(spread.cast("double")) / h).alias("std_8"),
+        F.try_divide(lead.cast("double"), F.sqrt(spread.cast("double"))).alias("z"),
+    )
 
 
 def approx_weekly_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,3 +199,18 @@ SELECT beat, yr AS year, count(DISTINCT block) AS blocks FROM {_BEATS_T_SQL} GRO
 
 def valid_beats_only(df: DataFrame) -> DataFrame:
     return df.where(is_valid_beat("beat"))
+
+
+BEAT_WEEKLY_ANOMALIES_SQL = with_current(
+    """SELECT beat, week_start, n, s / 8.0 AS mean_8, sqrt(8 * q - s * s) / 8.0 AS std_8, (8 * n - s) / sqrt(8 * q - s * s) AS z
+FROM (SELECT *, sum(n) OVER w AS s, sum(n * n) OVER w AS q, row_number() OVER (PARTITION BY beat ORDER BY week_start) AS r
+      FROM g WINDOW w AS (PARTITION BY beat ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+WHERE r > 8 AND 8 * q - s * s > 0 AND 8 * n - s >= 0 AND (8 * n - s) * (8 * n - s) >= 9 * (8 * q - s * s)""",
+    f"""
+v AS (SELECT beat, CAST(date_trunc('week', day) AS DATE) AS ws FROM {_BEATS_T_SQL}),
+bounds AS (SELECT min(ws) AS lo, max(ws) AS hi FROM v),
+cal AS (SELECT CAST(unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 7 DAY)) AS DATE) AS ws FROM bounds),
+g AS (SELECT b.beat, cal.ws AS week_start, coalesce(c.n, 0) AS n
+      FROM (SELECT DISTINCT beat FROM v) b CROSS JOIN cal
+      LEFT JOIN (SELECT beat, ws, count(*) AS n FROM v GROUP BY ALL) c ON c.beat = b.beat AND c.ws = cal.ws)""",
+)

@@ -116,9 +116,11 @@ FROM (SELECT *, avg(n) OVER (PARTITION BY flag) AS m FROM lags) GROUP BY flag"""
 )
 
 
-def _keep_models(spark: SparkSession, name: str, models: dict) -> str:
-    """Save one fitted pipeline per class under the shared folder."""
+def _keep_models(spark: SparkSession, name: str, enc, models: dict) -> str:
+    """Save the feature encoder and one fitted forest per class under the
+    shared folder."""
     root = scratch_path(spark, name)
+    enc.write().overwrite().save(f"{root}/encoder")
     for flag, model in models.items():
         model.write().overwrite().save(f"{root}/flag={flag}")
     return root
@@ -129,8 +131,8 @@ def weekly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     five lags, fitted on a repeatable 75% and scored on the rest; held-out
     n, rmse and r2, also written as labelled metrics per class."""
     rows = stable_lag_rows(spark, folder)
-    models, pred = FC.forecast_holdout(rows)
-    _keep_models(spark, "weekly_count_forecast_models", models)
+    enc, models, pred = FC.forecast_holdout(rows)
+    _keep_models(spark, "weekly_count_forecast_models", enc, models)
     metrics = FC.regression_metrics(pred, ["flag"])
     write_metrics(metrics, scratch_path(spark, "weekly_count_forecast_metrics"), ["flag"])
     return metrics
@@ -139,16 +141,16 @@ def weekly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of the per-class forests."""
     rows = stable_lag_rows(spark, folder)
-    models, pred = FC.forecast_holdout(rows)
-    _keep_models(spark, "forecast_predictions_models", models)
+    enc, models, pred = FC.forecast_holdout(rows)
+    _keep_models(spark, "forecast_predictions_models", enc, models)
     return pred
 
 
 def forecast_chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     """Per class: forest fitted on weeks before 2019, scored on 2019 onward."""
     rows = stable_lag_rows(spark, folder)
-    models, pred = FC.forecast_chronological(rows, dt.date(2019, 1, 1))
-    _keep_models(spark, "forecast_chronological_models", models)
+    enc, models, pred = FC.forecast_chronological(rows, dt.date(2019, 1, 1))
+    _keep_models(spark, "forecast_chronological_models", enc, models)
     metrics = FC.regression_metrics(pred, ["flag"])
     write_metrics(metrics, scratch_path(spark, "forecast_chronological_metrics"), ["flag"])
     return metrics
@@ -172,14 +174,3 @@ def forecast_recursive_four_weeks(spark: SparkSession, folder: str) -> DataFrame
     back as the newest lag."""
     return FC.recursive_forecast(stable_lag_rows(spark, folder), 4)
 
-
-def lag_rows_with_split(spark: SparkSession, folder: str) -> DataFrame:
-    return lag_rows(spark, folder).withColumn("is_train", FT.split_flag(["flag", "beat", "week_start"]))
-
-
-__all__ = [
-    "weekly_class_counts", "beat_week_lag_features", "beat_category_index", "beat_feature_vectors",
-    "beat_week_train_test_split", "naive_forecast_metrics", "weekly_count_forecast", "forecast_predictions",
-    "forecast_chronological_split", "forecast_rolling_backtest", "forecast_gbt_cross_validated",
-    "forecast_recursive_four_weeks",
-]
