@@ -193,7 +193,7 @@ def approx_distinct_blocks_by_beat_year(spark: SparkSession, folder: str) -> Dat
     return SM.approx_distinct_per(rows, ["beat", "year"], "block").withColumnRenamed("_d", "blocks")
 
 
-APPROX_DISTINCT_BLOCKS_BY_BEAT_YEAR_SQL = with_current(f"""
+EXACT_DISTINCT_BLOCKS_BY_BEAT_YEAR_SQL = with_current(f"""
 SELECT beat, yr AS year, count(DISTINCT block) AS blocks FROM {_BEATS_T_SQL} GROUP BY beat, yr""")
 
 

@@ -25,6 +25,10 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+# On read, an unquoted empty field is the parser's null value and a quoted one
+# its empty value; Spark then turns every field equal to ``nullValue`` into
+# NULL. A control character that report text never holds stands for the
+# unquoted empty field, so only it becomes NULL and ``""`` stays empty text.
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -32,7 +36,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0001",
     "emptyValue": "",
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
