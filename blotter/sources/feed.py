@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.csvline import split_csv_line
+from blotter.functions.csvline import split_csv_line, with_fields
 from blotter.functions.values import empty_to_null, parse_wall_clock, read_flag
 
 # Header of every delta file: the export's 21 fields plus Location.
@@ -48,7 +48,7 @@ def field(i: int) -> Column:
 def classify(lines: DataFrame) -> DataFrame:
     """Adds ``fields``, ``n_fields``, ``kind`` (header, blank, valid, invalid)
     and ``reason`` (NULL unless invalid)."""
-    with_fields = lines.withColumn("fields", split_csv_line("line")).withColumn("n_fields", F.size("fields"))
+    split = with_fields(lines).withColumn("n_fields", F.size("fields"))
     id_ok = F.coalesce(field(0).rlike("^[0-9]+$") & field(0).try_cast("bigint").isNotNull(), F.lit(False))
     date_ok = parse_wall_clock(field(2)).isNotNull()
     upd_ok = parse_wall_clock(field(18)).isNotNull()
@@ -65,15 +65,14 @@ def classify(lines: DataFrame) -> DataFrame:
         .when(~date_ok, "Date unreadable")
         .when(~upd_ok, "Updated On unreadable")
     )
-    out = with_fields.withColumn("kind", kind)
+    out = split.withColumn("kind", kind)
     return out.withColumn("reason", F.when(F.col("kind") == "invalid", reason))
 
 
 def content_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither empty nor the header, with their fields."""
-    kept = lines.where((F.col("line") != "") & (F.col("line") != HEADER_TEXT))
-    fields = split_csv_line("line")
-    return kept.select("file_name", "line_no", fields.alias("fields"), F.size(fields).alias("n_fields"))
+    kept = with_fields(lines.where((F.col("line") != "") & (F.col("line") != HEADER_TEXT)))
+    return kept.select("file_name", "line_no", "fields", F.size("fields").alias("n_fields"))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -95,13 +94,13 @@ def _number(c: Column) -> Column:
     return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
-def record_text(with_fields: DataFrame) -> DataFrame:
+def record_text(split: DataFrame) -> DataFrame:
     """The 21 record fields as text (Location dropped), named like the export
     columns, plus file_name and line_no. ``incident_id`` is a bigint."""
     names = [c for c in RECORD_COLUMNS]
     cols = [field(0).try_cast("bigint").alias("incident_id")]
     cols += [field(i).alias(names[i]) for i in range(1, len(names))]
-    return with_fields.select("file_name", "line_no", *cols)
+    return split.select("file_name", "line_no", *cols)
 
 
 def type_record(text: DataFrame) -> DataFrame:
@@ -131,8 +130,7 @@ def ingest_records(lines: DataFrame) -> DataFrame:
     """Typed rows of the valid lines, each distinct line text once at its
     smallest (file_name, line_no)."""
     firsts = first_copies(valid_lines(lines).select("file_name", "line_no", "line"))
-    with_fields = firsts.withColumn("fields", split_csv_line("line"))
-    return type_record(record_text(with_fields))
+    return type_record(record_text(with_fields(firsts)))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
