@@ -14,7 +14,7 @@ from blotter.operators import series as S
 from blotter.operators.features import calendar_bounds, valid_beat_rows, weekly_series
 from blotter.plans.common import timed, with_current
 from blotter.session import scratch_path
-from blotter.sources.reports import write_csv_report
+from blotter.sources.reports import read_csv_report, write_csv_report
 
 
 def _beats_in(spark: SparkSession, folder: str, first: int, last: int) -> DataFrame:
@@ -70,8 +70,9 @@ def beat_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
     Series run over the years of the range that have any such incident; the
     ranked pairs are written as CSV, one column per beat."""
     out = pair_correlation_ranking(timed(spark, folder))
-    write_csv_report(out, scratch_path(spark, "beat_pair_correlation"), ["rank"])
-    return out
+    path = scratch_path(spark, "beat_pair_correlation")
+    write_csv_report(out, path, ["rank"])
+    return read_csv_report(spark, path, out.schema)
 
 
 def pair_correlation_ranking(timed_df: DataFrame, first: int = 2015, last: int = 2019, k: int = 300) -> DataFrame:

@@ -133,7 +133,7 @@ def weekly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     rows = stable_lag_rows(spark, folder)
     enc, models, pred = FC.forecast_holdout(rows)
     _keep_models(spark, "weekly_count_forecast_models", enc, models)
-    metrics = FC.regression_metrics(pred, ["flag"])
+    metrics = FC.regression_metrics(pred, ["flag"]).checkpoint(eager=True)
     write_metrics(metrics, scratch_path(spark, "weekly_count_forecast_metrics"), ["flag"])
     return metrics
 
@@ -151,7 +151,7 @@ def forecast_chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     rows = stable_lag_rows(spark, folder)
     enc, models, pred = FC.forecast_chronological(rows, dt.date(2019, 1, 1))
     _keep_models(spark, "forecast_chronological_models", enc, models)
-    metrics = FC.regression_metrics(pred, ["flag"])
+    metrics = FC.regression_metrics(pred, ["flag"]).checkpoint(eager=True)
     write_metrics(metrics, scratch_path(spark, "forecast_chronological_metrics"), ["flag"])
     return metrics
 

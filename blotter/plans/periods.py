@@ -15,7 +15,7 @@ from blotter.operators import panels as PN
 from blotter.operators import quality as Q
 from blotter.operators import series as S
 from blotter.plans.common import tables, timed, ttest_sql, with_current
-from blotter.session import scratch_path
+from blotter.session import scratch_path, shared_dir
 from blotter.sources.reports import write_metrics
 
 CUTOFF = dt.date(2011, 5, 16)
@@ -59,7 +59,8 @@ FROM (
 def ward_term_rate_ttest(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled two-sample t-test of first- against second-period ward-month
     rates; also written as labelled (metric, value) rows."""
-    out = CP.rate_ttest(timed(spark, folder), "ward", CUTOFF)
+    shared_dir(spark)
+    out = CP.rate_ttest(timed(spark, folder), "ward", CUTOFF).checkpoint(eager=True)
     write_metrics(out, scratch_path(spark, "ward_term_rate_ttest"))
     return out
 
@@ -176,3 +177,26 @@ FROM (SELECT category, year, n, lag(n) OVER (PARTITION BY category ORDER BY year
               ON c.category IS NOT DISTINCT FROM k.category AND c.yr = y.y))""",
     "ct AS (SELECT t.*, c.primary_type AS category FROM t LEFT JOIN iucr_codes c ON t.iucr = c.iucr)",
 )
+
+
+def beat_incident_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per square kilometre for every beat of the beat table and
+    year 2001-2020 (0 where none), so beats of different size compare."""
+    tb = tables(spark, folder)
+    beats = tb.beats()
+    t = timed(spark, folder).where(F.col("yr").between(2001, 2020))
+    panel = PN.year_panel(t, "beat", 2001, 2020, keys_df=beats.select("beat"))
+    areas = Q.small(beats.select("beat", "district", "area_sq_km"))
+    out = panel.join(areas, on="beat", how="inner")
+    return out.select(
+        "beat", "district", "year", "n", "area_sq_km",
+        F.try_divide(F.col("n").cast("double"), F.when(F.col("area_sq_km") > 0, F.col("area_sq_km"))).alias("per_sq_km"),
+    )
+
+
+BEAT_INCIDENT_DENSITY_SQL = with_current(
+    """SELECT b.beat, b.district, CAST(y.y AS INTEGER) AS year, coalesce(c.n, 0) AS n, b.area_sq_km,
+  coalesce(c.n, 0) / CASE WHEN b.area_sq_km > 0 THEN b.area_sq_km END AS per_sq_km
+FROM beat_areas b CROSS JOIN (SELECT unnest(range(2001, 2021)) AS y) y
+LEFT JOIN (SELECT beat, yr, count(*) AS n FROM t GROUP BY 1, 2) c ON c.beat = b.beat AND c.yr = y.y""",
+)

@@ -60,10 +60,9 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, empty texts and invalid values per checked export column;
     written with the run time."""
     tb = tables(spark, folder)
-    report = Q.quality_report(tb.extract(), tb.codes())
-    stamped = report.withColumn("run_at", F.localtimestamp())
-    stamped.write.mode("overwrite").parquet(scratch_path(spark, "data_quality_report"))
-    return report
+    path = scratch_path(spark, "data_quality_report")
+    Q.quality_report(tb.extract(), tb.codes()).withColumn("run_at", F.localtimestamp()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop("run_at")
 
 
 def _quality_rule_sql(name: str) -> str:
