@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.stats import pearson_from_sums
+from blotter.session import materialize
 
 PAIRS_PER_TASK = 2_000_000
 
@@ -33,6 +34,9 @@ def all_pair_correlations(series: DataFrame, key: str, buckets: int | None = Non
     length. r is NULL when either series is constant.
     Output: key_a, key_b, r.
     """
+    if buckets is None:
+        series = materialize(series)
+        buckets = _bucket_count(series.count())
     stats = series.select(
         F.col(key).alias("k"),
         F.col("series").alias("s"),
@@ -40,8 +44,6 @@ def all_pair_correlations(series: DataFrame, key: str, buckets: int | None = Non
         F.aggregate("series", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("sx"),
         F.aggregate("series", F.lit(0).cast("bigint"), lambda a, x: a + x * x).alias("sxx"),
     )
-    if buckets is None:
-        buckets = _bucket_count(series.count())
     b = F.pmod(F.xxhash64("k"), F.lit(buckets)).cast("int")
     stats = stats.withColumn("b", b)
     # Left copies go to bucket pairs (b, j), j >= b; right copies to (i, b), i <= b.

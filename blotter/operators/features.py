@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.values import is_valid_beat, week_start
 from blotter.operators import series as S
+from blotter.session import materialize
 
 LAG_COLUMNS = [f"lag_{i}" for i in range(1, 6)]
 
@@ -31,17 +32,26 @@ def valid_beat_rows(timed: DataFrame) -> DataFrame:
     return timed.where(is_valid_beat("beat"))
 
 
-def calendar_bounds(rows: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """First and last Monday-start week of the rows (two scalars)."""
-    found = rows.agg(F.min(week_start("day")).alias("lo"), F.max(week_start("day")).alias("hi")).first()
+def weekly_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per (keys, Monday-start week), materialized: the cells are small
+    (keys times calendar weeks) and feed both the calendar bounds and the
+    series, so the incidents are aggregated once."""
+    cells = rows.groupBy(*keys, week_start("day").alias("_w")).agg(F.count(F.lit(1)).alias("_n"))
+    return materialize(cells)
+
+
+def calendar_bounds(cells: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last week of the weekly cells (two scalars)."""
+    found = cells.agg(F.min("_w").alias("lo"), F.max("_w").alias("hi")).first()
     if found is None or found["lo"] is None:
         return None
     return found["lo"], found["hi"]
 
 
-def weekly_series(rows: DataFrame, keys: list[str], first: dt.date, weeks: int) -> DataFrame:
+def weekly_series(cells: DataFrame, keys: list[str], first: dt.date, weeks: int) -> DataFrame:
     """Dense weekly count series per key over ``weeks`` weeks from ``first``."""
-    return S.dense_series(rows, keys, S.week_index(week_start("day"), first.isoformat()), weeks)
+    indexed = cells.withColumn("_p", S.week_index(F.col("_w"), first.isoformat()))
+    return S.series_from_cells(indexed, keys, weeks)
 
 
 def lag_features(timed: DataFrame, lags: int = 5) -> DataFrame:
@@ -51,7 +61,8 @@ def lag_features(timed: DataFrame, lags: int = 5) -> DataFrame:
     Output: flag, beat, week_start, n, lag_1..lag_lags.
     """
     rows = valid_beat_rows(timed).withColumn("flag", F.col("violent"))
-    bounds = calendar_bounds(rows)
+    cells = weekly_cells(rows, ["flag", "beat"])
+    bounds = calendar_bounds(cells)
     schema = "flag int, beat string, week_start date, n bigint, " + ", ".join(f"lag_{i} bigint" for i in range(1, lags + 1))
     if bounds is None:
         return rows.sparkSession.createDataFrame([], schema)
@@ -59,7 +70,7 @@ def lag_features(timed: DataFrame, lags: int = 5) -> DataFrame:
     weeks = (last - first).days // 7 + 1
     if weeks <= lags:
         return rows.sparkSession.createDataFrame([], schema)
-    ser = S.spread(weekly_series(rows, ["flag", "beat"], first, weeks))
+    ser = S.spread(weekly_series(cells, ["flag", "beat"], first, weeks))
     s = F.col("series")
     start = F.lit(first)
 

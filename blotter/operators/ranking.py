@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import materialize
+
 
 def _rank_order(n: str, key: str):
     return [F.col(n).desc(), F.col(key).asc_nulls_last()]
@@ -61,11 +63,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Key values holding at least ``share`` of all rows: key, est_n, total.
 
     Counts are exact (a hash aggregation is cheap and exact at any scale), so
-    the estimate carries no error. The total is one scalar brought to the
-    driver; no data passes through it.
+    the estimate carries no error. The per-key counts are materialized once;
+    the total is summed from them and brought to the driver as one scalar.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_n"))
-    total = df.count()
-    return counts.where(F.col("est_n") >= F.lit(share * total)).select(
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("est_n")))
+    total = counts.agg(F.sum("est_n")).first()[0] or 0
+    return counts.where(F.col(key).isNotNull() & (F.col("est_n") >= F.lit(share * total))).select(
         key, "est_n", F.lit(total).cast("bigint").alias("total")
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.features import calendar_bounds, valid_beat_rows, weekly_series
+from blotter.operators.features import calendar_bounds, valid_beat_rows, weekly_cells, weekly_series
 
 
 def approx_distinct_per(df: DataFrame, keys: list[str], value: str, rsd: float = 0.01) -> DataFrame:
@@ -25,13 +25,13 @@ def weekly_quantiles(timed: DataFrame, qs=(0.5, 0.9)) -> DataFrame:
     Each beat's dense series is bounded by the calendar, so it is sorted in
     place and the quantile read by position; the answer is exact.
     """
-    rows = valid_beat_rows(timed)
-    bounds = calendar_bounds(rows)
+    cells = weekly_cells(valid_beat_rows(timed), ["beat"])
+    bounds = calendar_bounds(cells)
     if bounds is None:
-        return rows.sparkSession.createDataFrame([], "beat string, weeks bigint, p50 bigint, p90 bigint")
+        return timed.sparkSession.createDataFrame([], "beat string, weeks bigint, p50 bigint, p90 bigint")
     first, last = bounds
     weeks = (last - first).days // 7 + 1
-    ser = weekly_series(rows, ["beat"], first, weeks).withColumn("_s", F.array_sort("series"))
+    ser = weekly_series(cells, ["beat"], first, weeks).withColumn("_s", F.array_sort("series"))
     out = [F.lit(weeks).cast("bigint").alias("weeks")]
     for q in qs:
         # Position of the smallest count with at least q * weeks counts at or below it.

@@ -32,13 +32,18 @@ def cell_counts(df: DataFrame, keys: list[str], period: Column) -> DataFrame:
 def dense_series(df: DataFrame, keys: list[str], period: Column, length: int) -> DataFrame:
     """One row per key present in ``df`` with ``series``: array<bigint> of
     ``length`` counts, index i holding the rows whose period index is i and 0
-    where none. Rows whose index lies outside [0, length) are ignored.
+    where none. Rows whose index lies outside [0, length) are ignored."""
+    return series_from_cells(cell_counts(df, keys, period), keys, length)
+
+
+def series_from_cells(cells: DataFrame, keys: list[str], length: int) -> DataFrame:
+    """Dense series from aggregated cells (keys, ``_p`` index, ``_n`` count).
 
     A key's cells are sorted by period and the array is built in one linear
     pass: each cell contributes the zeros of the gap before it, then its
     count, and zeros pad the end.
     """
-    cells = cell_counts(df, keys, period).where((F.col("_p") >= 0) & (F.col("_p") < length))
+    cells = cells.where((F.col("_p") >= 0) & (F.col("_p") < length))
     per_key = cells.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_p", "_n"))).alias("_c"))
     c = F.col("_c")
     zero = F.lit(0).cast("bigint")

@@ -11,9 +11,9 @@ from blotter.operators import correlation as CR
 from blotter.operators import panels as PN
 from blotter.operators import sampling as SM
 from blotter.operators import series as S
-from blotter.operators.features import calendar_bounds, valid_beat_rows, weekly_series
+from blotter.operators.features import calendar_bounds, valid_beat_rows, weekly_cells, weekly_series
 from blotter.plans.common import timed, with_current
-from blotter.session import scratch_path
+from blotter.session import materialize, scratch_path
 from blotter.sources.reports import read_csv_report, write_csv_report
 
 
@@ -80,9 +80,9 @@ def pair_correlation_ranking(timed_df: DataFrame, first: int = 2015, last: int =
     the range that have incidents. The observed years are at most
     last - first + 1 values."""
     rows = valid_beat_rows(timed_df).where(F.col("yr").between(first, last))
-    observed = sorted(r[0] for r in rows.select("yr").distinct().collect())
-    ser = S.dense_series(rows, ["beat"], S.year_index(F.col("yr"), first), last - first + 1)
-    keep = [y - first for y in observed]
+    cells = materialize(S.cell_counts(rows, ["beat"], S.year_index(F.col("yr"), first)))
+    keep = sorted(r[0] for r in cells.select("_p").distinct().collect())
+    ser = S.series_from_cells(cells, ["beat"], last - first + 1)
     ser = ser.withColumn("series", F.filter("series", lambda x, i: i.isin(keep)))
     return _ranked(CR.top_correlated_pairs(ser, "beat", k))
 
@@ -154,8 +154,8 @@ def beat_weekly_anomalies(spark: SparkSession, folder: str, history: int = 8, th
     window runs over a partition bounded by the calendar length. The test
     uses exact integer sums (h * n - S >= 0 and (h * n - S)^2 >= t^2 (h Q - S^2)),
     so no rounding decides a borderline week."""
-    rows = valid_beat_rows(timed(spark, folder))
-    bounds = calendar_bounds(rows)
+    cells = weekly_cells(valid_beat_rows(timed(spark, folder)), ["beat"])
+    bounds = calendar_bounds(cells)
     empty = "beat string, week_start date, n bigint, mean_8 double, std_8 double, z double"
     if bounds is None:
         return spark.createDataFrame([], empty)
@@ -163,7 +163,7 @@ def beat_weekly_anomalies(spark: SparkSession, folder: str, history: int = 8, th
     weeks = (last - first).days // 7 + 1
     if weeks <= history:
         return spark.createDataFrame([], empty)
-    ser = weekly_series(rows, ["beat"], first, weeks)
+    ser = weekly_series(cells, ["beat"], first, weeks)
     long = ser.select("beat", F.posexplode("series").alias("i", "n"))
     w = Window.partitionBy("beat").orderBy("i").rowsBetween(-history, -1)
     h = history

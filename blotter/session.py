@@ -56,3 +56,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it read back.
+
+    Used for small aggregates that several later steps (including scalar
+    actions on the driver) read, so the expensive input is computed once and
+    a lost executor recomputes only from the checkpoint."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
