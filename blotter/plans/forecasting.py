@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.operators import features as FT
 from blotter.operators import forecast as FC
 from blotter.plans.common import current, timed, with_current
-from blotter.session import scratch_path, shared_dir
+from blotter.session import materialize, scratch_path, shared_dir
 from blotter.sources.reports import write_metrics
 
 
@@ -80,8 +80,14 @@ BEAT_CATEGORY_INDEX_SQL = with_current("SELECT beat, n, idx FROM idx", _INDEX_CT
 
 
 def beat_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-zero entries of each lag row's vector: one-hot beat, then lags."""
-    return FT.feature_entries(lag_rows(spark, folder), FT.category_index(current(spark, folder)))
+    """Non-zero entries of each lag row's vector: one-hot beat, then lags.
+
+    The lag rows (incidents with a time) and the beat index (all incidents)
+    both come from one narrow, materialized projection of the current
+    incidents, so the export is merged once."""
+    cur = materialize(current(spark, folder).select("beat", "ts", "day", "violent"))
+    lags = FT.lag_features(cur.where(F.col("ts").isNotNull()))
+    return FT.feature_entries(lags, FT.category_index(cur))
 
 
 BEAT_FEATURE_VECTORS_SQL = with_current(
