@@ -68,9 +68,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
@@ -78,18 +76,32 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 6) if isinstance(x, float) else x for x in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_sql(folder: str, sql: str) -> list[tuple]:
     res = duck(folder).execute(sql).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in res), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in res), key=_sort_key)
 
 
 def assert_same(df, folder: str, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(folder, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diff, f"{len(diff)} rows differ; first: {diff[:3]}"
