@@ -8,6 +8,7 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, D, I, B = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(), T.BooleanType()
@@ -79,3 +80,41 @@ class Tables:
 
     def beats(self) -> DataFrame:
         return read_beats(self.spark, table_path(self.folder, "beat_areas"))
+
+
+# Header names of the export when it is delivered as CSV, in column order;
+# the delta files use the same names plus a trailing Location.
+EXPORT_CSV_HEADER = (
+    "ID", "Case Number", "Date", "Block", "IUCR", "Primary Type", "Description",
+    "Location Description", "Arrest", "Domestic", "Beat", "District", "Ward",
+    "Community Area", "FBI Code", "X Coordinate", "Y Coordinate", "Year",
+    "Updated On", "Latitude", "Longitude",
+)
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The export delivered as CSV files with one header line each: every
+    field read as text with a declared schema (never inferred, so a code such
+    as 0110 keeps its zero), quotes honoured, then typed like the Parquet
+    export. The header must name the export's 21 fields in order."""
+    text_schema = T.StructType([T.StructField(h, T.StringType()) for h in EXPORT_CSV_HEADER])
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("enforceSchema", "false")
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        # An unquoted empty field is NULL and a quoted "" is empty text.
+        .option("nullValue", "\u0001")
+        .option("emptyValue", "")
+        .csv(path)
+    )
+    cols = []
+    for (name, dtype), header in zip(EXTRACT_FIELDS, EXPORT_CSV_HEADER):
+        c = F.col(f"`{header}`")
+        cols.append((c.try_cast(dtype) if dtype != S else c).alias(name))
+    return raw.select(*cols)

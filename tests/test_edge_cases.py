@@ -25,7 +25,7 @@ from blotter.operators.features import category_index, lag_features, train_test_
 from blotter.operators.forecast import regression_metrics
 from blotter.operators.sampling import bernoulli_sample
 from blotter.sources.reports import read_csv_report, write_csv_report
-from blotter.sources.tables import EXTRACT_SCHEMA
+from blotter.sources.tables import EXTRACT_SCHEMA, Tables
 
 
 def test_wall_clock_parsing(spark):
@@ -253,3 +253,22 @@ def test_csv_report_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
     with open(next(p for p in (tmp_path / "report").iterdir() if p.suffix == ".csv"), encoding="utf-8") as f:
         assert f.readline().strip() == "rank,block,n"
+
+
+def test_seasonal_average_through_sql_view(spark, tiny_dir):
+    from blotter.operators.profiles import seasonal_average, seasonal_average_sql
+    from blotter.plans.common import timed
+    t = timed(spark, tiny_dir)
+    assert seasonal_average_sql(t).collect() == seasonal_average(t).collect()
+
+
+def test_export_csv_round_trip(spark, tiny_dir, tmp_path):
+    from blotter.sources.tables import EXPORT_CSV_HEADER, read_export_csv
+    from blotter.sources.reports import CSV_OPTIONS
+    extract = Tables(spark, tiny_dir).extract()
+    renamed = extract.toDF(*EXPORT_CSV_HEADER)
+    path = str(tmp_path / "export_csv")
+    renamed.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    back = read_export_csv(spark, path)
+    assert back.schema == extract.schema
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, extract.collect()), key=repr)
