@@ -43,11 +43,6 @@ def type_extract(extract: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_time_count(extract: DataFrame) -> int:
-    """Rows whose occurrence time cannot be read."""
-    return extract.where(parse_wall_clock("occurred").isNull()).count()
-
-
 def _with_code_match(extract: DataFrame, codes: DataFrame) -> DataFrame:
     lookup = codes.select(F.col("iucr").alias("_code")).distinct()
     joined = extract.join(small(lookup), extract["iucr"] == F.col("_code"), "left")
@@ -165,6 +160,3 @@ def categories(current: DataFrame, codes: DataFrame) -> DataFrame:
     lookup = small(codes.select(F.col("iucr").alias("_c"), F.col("primary_type").alias("category")))
     return current.join(lookup, current["iucr"] == F.col("_c"), "left").drop("_c")
 
-
-def arrest_flag(c: str = "arrest") -> Column:
-    return is_true(c)

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.values import is_valid_beat
 from blotter.operators import correlation as CR
 from blotter.operators import panels as PN
 from blotter.operators import sampling as SM
@@ -198,9 +197,6 @@ EXACT_DISTINCT_BLOCKS_BY_BEAT_YEAR_SQL = with_current(f"""
 SELECT beat, yr AS year, count(DISTINCT block) AS blocks FROM {_BEATS_T_SQL} GROUP BY beat, yr""")
 
 
-def valid_beats_only(df: DataFrame) -> DataFrame:
-    return df.where(is_valid_beat("beat"))
-
 
 BEAT_WEEKLY_ANOMALIES_SQL = with_current(
     """SELECT beat, week_start, n, s / 8.0 AS mean_8, sqrt(8 * q - s * s) / 8.0 AS std_8, (8 * n - s) / sqrt(8 * q - s * s) AS z

@@ -113,12 +113,3 @@ SELECT district, yr AS year, count(*) AS incidents,
 FROM t GROUP BY district, yr""")
 
 
-def profile_counts(timed_df: DataFrame) -> dict[str, DataFrame]:
-    """The three arrest profiles of one timed input (for batch reports)."""
-    a = P.arrests(timed_df)
-    return {
-        "arrest_profile_month": P.month_profile(a),
-        "arrest_profile_weekday": P.weekday_profile(a),
-        "arrest_profile_hour": P.hour_profile(a),
-    }
-

@@ -17,8 +17,16 @@ from blotter.session import scratch_path
 
 
 def incident_extract_typing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every export row typed: parsed time, calendar parts, flags."""
-    return Q.type_extract(tables(spark, folder).extract())
+    """Every export row typed: parsed time, calendar parts, flags. The typed
+    rows are written once; the number of rows whose time cannot be read is
+    counted from the written table and recorded beside it."""
+    root = scratch_path(spark, "typed_extract")
+    Q.type_extract(tables(spark, folder).extract()).write.mode("overwrite").parquet(f"{root}/rows")
+    typed = spark.read.parquet(f"{root}/rows")
+    unreadable = typed.where(F.col("occurred").isNull()).count()
+    spark.createDataFrame([("unreadable_occurred", unreadable)], "metric string, rows bigint").write.mode(
+        "overwrite").parquet(f"{root}/counts")
+    return typed
 
 
 def _flag_sql(c: str) -> str:
