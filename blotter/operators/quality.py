@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.values import (
-    is_flag_text, is_true, iso_weekday, parse_wall_clock, read_flag, violent_flag, week_start,
+    is_flag_text, iso_weekday, parse_wall_clock, read_flag, violent_flag, week_start,
 )
 
 LOOKUP_MAX_ROWS = 1_000_000

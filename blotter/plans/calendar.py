@@ -4,7 +4,6 @@ profiles, monthly counts and shares per district or category."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.values import is_true
 from blotter.operators import profiles as P

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.csvline import split_csv_line, with_fields
+from blotter.functions.csvline import with_fields
 from blotter.functions.values import empty_to_null, parse_wall_clock, read_flag
 
 # Header of every delta file: the export's 21 fields plus Location.
