@@ -57,11 +57,13 @@ def run_nightly(spark: SparkSession, extract_path: str, out_dir: str, cutoff: dt
     timed = timed_incidents(read_extract(spark, extract_path)).checkpoint(eager=True)
     counts = []
     for name, df in build_reports(timed, cutoff, top_k, pairs_k).items():
-        result = df.checkpoint(eager=True)
-        n = 1 if name == "ward_term_rate_ttest" else result.count()
-        written = metrics_long(result) if name == "ward_term_rate_ttest" else result
-        write_csv_report(written, f"{out_dir.rstrip('/')}/{name}", REPORT_ORDER[name])
-        counts.append((name, n))
+        path = f"{out_dir.rstrip('/')}/{name}"
+        if name == "ward_term_rate_ttest":
+            write_csv_report(metrics_long(df), path, REPORT_ORDER[name])
+            counts.append((name, 1))
+        else:
+            write_csv_report(df, path, REPORT_ORDER[name])
+            counts.append((name, read_csv_report(spark, path, df.schema).count()))
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
 
