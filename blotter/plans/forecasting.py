@@ -33,6 +33,7 @@ WEEKLY_CLASS_COUNTS_SQL = with_current(
 
 
 def lag_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag features of the incidents in ``folder`` (helper of the jobs)."""
     return FT.lag_features(timed(spark, folder))
 
 
