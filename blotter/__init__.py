@@ -1,0 +1,2 @@
+"""Incident analytics on Spark: merge, summarise, audit and forecast city
+incident records and their daily delta files with DataFrame jobs."""
