@@ -92,3 +92,19 @@ def iso_weekday(day: str | Column) -> Column:
 def empty_to_null(c: str | Column) -> Column:
     c = col(c)
     return F.when(c != "", c)
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The wall-clock hour holding a ``timestamp_ntz``, as ``timestamp_ntz``.
+
+    Built from the calendar parts, so no session time zone is involved (a
+    truncation through a zoned timestamp would move hours that fall in a
+    daylight-saving gap of the session zone)."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def wall_clock_literal(value: str) -> Column:
+    """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text, free of
+    any machine or session time zone."""
+    return F.lit(value).cast("timestamp_ntz")

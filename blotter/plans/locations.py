@@ -3,12 +3,11 @@ the block-year panel and the ranked CSV report."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.values import wall_clock_literal
 from blotter.operators import panels as PN
 from blotter.operators import ranking as R
 from blotter.plans.common import timed, with_current
@@ -22,9 +21,9 @@ TOP_BLOCKS_SCHEMA = T.StructType([
 
 def top_blocks(timed_df: DataFrame, first_year: int = 2017, last_year: int = 2019, k: int = 10) -> DataFrame:
     """The k blocks with most incidents whose time lies in the year range."""
-    lo = dt.datetime(first_year, 1, 1)
-    hi = dt.datetime(last_year + 1, 1, 1)
-    in_range = timed_df.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
+    lo = wall_clock_literal(f"{first_year:04d}-01-01 00:00:00")
+    hi = wall_clock_literal(f"{last_year + 1:04d}-01-01 00:00:00")
+    in_range = timed_df.where((F.col("ts") >= lo) & (F.col("ts") < hi))
     return R.top_k(in_range, "block", k)
 
 

@@ -272,3 +272,21 @@ def test_export_csv_round_trip(spark, tiny_dir, tmp_path):
     back = read_export_csv(spark, path)
     assert back.schema == extract.schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, extract.collect()), key=repr)
+
+
+def test_wall_clock_is_zone_free(spark):
+    from blotter.functions.values import hour_start, wall_clock_literal
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A session zone with a daylight-saving gap at 02:00-03:00 on 2021-03-14.
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        df = spark.createDataFrame([("03/14/2021 02:30:00 AM",), ("12/31/2016 11:59:59 PM",)], "t string")
+        rows = df.select(parse_wall_clock("t").alias("ts")).select(
+            "ts", hour_start("ts").alias("h"), (F.col("ts") >= wall_clock_literal("2017-01-01 00:00:00")).alias("ge")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.ts, r.h, r.ge) for r in rows] == [
+        (dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 2, 0), True),
+        (dt.datetime(2016, 12, 31, 23, 59, 59), dt.datetime(2016, 12, 31, 23, 0), False),
+    ]
