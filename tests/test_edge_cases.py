@@ -279,7 +279,7 @@ def test_wall_clock_is_zone_free(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         # A session zone with a daylight-saving gap at 02:00-03:00 on 2021-03-14.
-        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         df = spark.createDataFrame([("03/14/2021 02:30:00 AM",), ("12/31/2016 11:59:59 PM",)], "t string")
         rows = df.select(parse_wall_clock("t").alias("ts")).select(
             "ts", hour_start("ts").alias("h"), (F.col("ts") >= wall_clock_literal("2017-01-01 00:00:00")).alias("ge")
