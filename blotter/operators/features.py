@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.values import is_valid_beat, week_start
 from blotter.operators import series as S
+from blotter.operators.ranking import global_position
 from blotter.session import materialize
 
 LAG_COLUMNS = [f"lag_{i}" for i in range(1, 6)]
@@ -87,11 +88,11 @@ def category_index(timed: DataFrame) -> DataFrame:
     """Valid beats numbered by incident count, most frequent first, ties by
     ascending beat: beat, n, idx. Unlisted beats use index = row count.
 
-    The window sees one row per distinct valid beat, not the incidents.
+    The numbering is a distributed global position over one row per beat.
     """
     counts = valid_beat_rows(timed).groupBy("beat").agg(F.count(F.lit(1)).alias("n"))
-    idx = (F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("beat").asc())) - 1).cast("int")
-    return counts.select("beat", "n", idx.alias("idx"))
+    ranked = global_position(counts, [F.col("n").desc(), F.col("beat").asc()], "idx")
+    return ranked.select("beat", "n", "idx")
 
 
 def feature_entries(lag_rows: DataFrame, index: DataFrame, lags: int = 5) -> DataFrame:

@@ -71,3 +71,25 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     return counts.where(F.col(key).isNotNull() & (F.col("est_n") >= F.lit(share * total))).select(
         key, "est_n", F.lit(total).cast("bigint").alias("total")
     )
+
+
+def global_position(df: DataFrame, order: list, name: str) -> DataFrame:
+    """0-based position of every row in a total order, without gathering the
+    rows in one task.
+
+    Rows are range-partitioned on the order and materialized (so the sampled
+    range bounds stay fixed), numbered within their partition, and offset by
+    the sizes of the earlier partitions: one count per partition is the only
+    thing brought to the driver. ``order`` must be a total order (end it with
+    a unique key)."""
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("_part").count().collect())
+    offsets, running = {}, 0
+    for part in sorted(sizes):
+        offsets[part] = running
+        running += sizes[part]
+    offset = F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), F.col("_part")) if offsets \
+        else F.lit(0)
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return ranged.withColumn(name, (offset + local).cast("int")).drop("_part")

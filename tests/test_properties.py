@@ -55,3 +55,14 @@ def test_partitioning_changes_nothing(spark, tiny_dir, build):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=5), min_size=1, max_size=80))
+def test_global_position_matches_sorting(spark, ns):
+    from blotter.operators.ranking import global_position
+    rows = [(f"k{i:03d}", n) for i, n in enumerate(ns)]
+    df = spark.createDataFrame(rows, "key string, n bigint")
+    got = {r.key: r.pos for r in global_position(df, [F.col("n").desc(), F.col("key").asc()], "pos").collect()}
+    want = {k: i for i, (k, _) in enumerate(sorted(rows, key=lambda kv: (-kv[1], kv[0])))}
+    assert got == want
