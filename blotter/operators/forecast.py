@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.features import LAG_COLUMNS, split_flag
+from blotter.session import materialize
 
 FLAGS = (0, 1)
 CONCURRENT_FITS = 4
@@ -46,7 +47,7 @@ def encode(lag_rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
     (key, n, label, features), checkpointed."""
     model = encoder().fit(lag_rows)
     encoded = model.transform(lag_rows.withColumn("label", F.col("n").cast("double")))
-    return model, encoded.select(*KEY, "n", "label", "features").checkpoint(eager=True)
+    return model, materialize(encoded.select(*KEY, "n", "label", "features"))
 
 
 def forest(trees: int = 20, depth: int = 5, seed: int = 42) -> RandomForestRegressor:
@@ -204,7 +205,7 @@ def recursive_forecast(lag_rows: DataFrame, steps: int = 4, seed: int = 42) -> D
                 "flag", "beat", "week_start", *LAG_COLUMNS, "prediction")
             for flag in FLAGS
         ]
-        pred = parts[0].unionByName(parts[1]).checkpoint(eager=True)
+        pred = materialize(parts[0].unionByName(parts[1]))
         outputs.append(pred.select("flag", "beat", F.lit(step).alias("step"), "week_start", "prediction"))
         state = pred.select(
             "flag", "beat", F.date_add("week_start", 7).alias("week_start"),

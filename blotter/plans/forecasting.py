@@ -40,7 +40,7 @@ def lag_rows(spark: SparkSession, folder: str) -> DataFrame:
 def stable_lag_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lag features checkpointed to the shared folder for repeated passes."""
     shared_dir(spark)
-    return lag_rows(spark, folder).checkpoint(eager=True)
+    return materialize(lag_rows(spark, folder))
 
 
 def beat_week_lag_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,7 @@ def weekly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     rows = stable_lag_rows(spark, folder)
     enc, models, pred = FC.forecast_holdout(rows)
     _keep_models(spark, "weekly_count_forecast_models", enc, models)
-    metrics = FC.regression_metrics(pred, ["flag"]).checkpoint(eager=True)
+    metrics = materialize(FC.regression_metrics(pred, ["flag"]))
     write_metrics(metrics, scratch_path(spark, "weekly_count_forecast_metrics"), ["flag"])
     return metrics
 
@@ -158,7 +158,7 @@ def forecast_chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     rows = stable_lag_rows(spark, folder)
     enc, models, pred = FC.forecast_chronological(rows, dt.date(2019, 1, 1))
     _keep_models(spark, "forecast_chronological_models", enc, models)
-    metrics = FC.regression_metrics(pred, ["flag"]).checkpoint(eager=True)
+    metrics = materialize(FC.regression_metrics(pred, ["flag"]))
     write_metrics(metrics, scratch_path(spark, "forecast_chronological_metrics"), ["flag"])
     return metrics
 

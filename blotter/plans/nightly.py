@@ -19,7 +19,7 @@ from blotter.operators import profiles as P
 from blotter.operators.current import timed_incidents
 from blotter.plans.beats import pair_correlation_ranking
 from blotter.plans.locations import top_blocks
-from blotter.session import shared_dir
+from blotter.session import materialize, shared_dir
 from blotter.sources.reports import metrics_long, read_csv_report, write_csv_report
 from blotter.sources.tables import read_extract
 
@@ -54,7 +54,7 @@ def run_nightly(spark: SparkSession, extract_path: str, out_dir: str, cutoff: dt
     """Write each report to ``out_dir/<report>`` as CSV (the t-test as
     labelled metrics) and return (report, n_rows)."""
     shared_dir(spark)
-    timed = timed_incidents(read_extract(spark, extract_path)).checkpoint(eager=True)
+    timed = materialize(timed_incidents(read_extract(spark, extract_path)))
     counts = []
     for name, df in build_reports(timed, cutoff, top_k, pairs_k).items():
         path = f"{out_dir.rstrip('/')}/{name}"

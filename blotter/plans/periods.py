@@ -15,7 +15,7 @@ from blotter.operators import panels as PN
 from blotter.operators import quality as Q
 from blotter.operators import series as S
 from blotter.plans.common import tables, timed, ttest_sql, with_current
-from blotter.session import scratch_path, shared_dir
+from blotter.session import materialize, scratch_path, shared_dir
 from blotter.sources.reports import write_metrics
 
 CUTOFF = dt.date(2011, 5, 16)
@@ -60,7 +60,7 @@ def ward_term_rate_ttest(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled two-sample t-test of first- against second-period ward-month
     rates; also written as labelled (metric, value) rows."""
     shared_dir(spark)
-    out = CP.rate_ttest(timed(spark, folder), "ward", CUTOFF).checkpoint(eager=True)
+    out = materialize(CP.rate_ttest(timed(spark, folder), "ward", CUTOFF))
     write_metrics(out, scratch_path(spark, "ward_term_rate_ttest"))
     return out
 
