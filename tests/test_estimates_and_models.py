@@ -94,3 +94,28 @@ def test_chronological_forest_beats_training_mean(spark, tiny_dir):
 def test_naive_metrics_laws(spark, tiny_dir, flag):
     r = next(r for r in forecasting.naive_forecast_metrics(spark, tiny_dir).collect() if r.flag == flag)
     assert r.rmse >= 0 and (r.r2 is None or r.r2 <= 1)
+
+
+def test_gbt_tuning_beats_training_mean(spark, tiny_dir):
+    from blotter.operators.forecast import gbt_cross_validated
+    rows = forecasting.stable_lag_rows(spark, tiny_dir)
+    got = {r.flag: r for r in gbt_cross_validated(rows, folds=2, depths=(2, 3), iterations=(5,)).collect()}
+    split = forecasting.FT.split_flag(["flag", "beat", "week_start"])
+    means = dict(rows.where(split).groupBy("flag").agg(F.avg("n")).collect())
+    for flag, r in got.items():
+        base = rows.where(~split & (F.col("flag") == flag)).agg(
+            F.sqrt(F.avg(F.pow(F.col("n") - F.lit(means[flag]), 2)))).first()[0]
+        assert r.max_depth in (2, 3) and r.max_iter == 5
+        assert r.rmse <= 1.05 * base
+
+
+def test_recursive_forecast_shape(spark, tiny_dir):
+    out = forecasting.forecast_recursive_four_weeks(spark, tiny_dir)
+    rows = forecasting.lag_rows(spark, tiny_dir)
+    series = rows.select("flag", "beat").distinct().count()
+    assert out.count() == 4 * series
+    per = out.groupBy("flag", "beat").agg(F.min("week_start").alias("a"), F.max("week_start").alias("b"),
+                                          F.count_distinct("step").alias("steps"))
+    assert per.where((F.datediff("b", "a") != 21) | (F.col("steps") != 4)).count() == 0
+    last = rows.agg(F.max("week_start")).first()[0]
+    assert out.where(F.col("step") == 1).agg(F.min("week_start")).first()[0] > last
