@@ -59,10 +59,21 @@ def series_from_cells(cells: DataFrame, keys: list[str], length: int) -> DataFra
 
 def densify_keys(keys_df: DataFrame, series_df: DataFrame, keys: list[str], length: int) -> DataFrame:
     """Give every key of ``keys_df`` a series, all zeros for keys absent from
-    ``series_df``. Both sides hold one row per key."""
+    ``series_df``. Both sides hold one row per key; keys match null-safely,
+    so a NULL key is a key like any other."""
     zeros = F.array_repeat(F.lit(0).cast("bigint"), length)
-    joined = keys_df.join(series_df, on=keys, how="left")
-    return joined.select(*keys, F.coalesce(F.col("series"), zeros).alias("series"))
+    right = series_df.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "series")
+    cond = [keys_df[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
+    joined = keys_df.join(right, on=cond, how="left")
+    return joined.select(*[keys_df[k] for k in keys], F.coalesce(F.col("series"), zeros).alias("series"))
+
+
+def all_key_series(df: DataFrame, keys: list[str], period: Column, length: int) -> DataFrame:
+    """Dense series for every key of ``df``, including keys whose rows all
+    fall outside [0, length) (their series is all zeros). Keys and series
+    come from the same cell aggregation, which the plan computes once."""
+    cells = cell_counts(df, keys, period)
+    return densify_keys(cells.select(*keys).distinct(), series_from_cells(cells, keys, length), keys, length)
 
 
 def explode_series(df: DataFrame, keys: list[str], period_value, name: str = "period", value: str = "n") -> DataFrame:

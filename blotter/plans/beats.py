@@ -118,7 +118,7 @@ p AS (SELECT x.beat AS beat_a, z.beat AS beat_b,
 def year_over_year_beat_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid beat's yearly count 2001-2020 with the previous year's
     count, the change, and its rank by change within the year."""
-    ser = S.dense_series(valid_beat_rows(timed(spark, folder)), ["beat"], S.year_index(F.col("yr"), 2001), 20)
+    ser = S.all_key_series(valid_beat_rows(timed(spark, folder)), ["beat"], S.year_index(F.col("yr"), 2001), 20)
     s = F.col("series")
     gen = F.transform(
         F.sequence(F.lit(0), F.lit(19)),

@@ -156,7 +156,7 @@ def primary_type_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     unmatched codes) with the change from the year before."""
     tb = tables(spark, folder)
     cat = Q.categories(timed(spark, folder), tb.codes())
-    ser = S.dense_series(cat, ["category"], S.year_index(F.col("yr"), 2001), 20)
+    ser = S.all_key_series(cat, ["category"], S.year_index(F.col("yr"), 2001), 20)
     s = F.col("series")
     gen = F.transform(
         F.sequence(F.lit(0), F.lit(19)),

@@ -290,3 +290,10 @@ def test_wall_clock_is_zone_free(spark):
         (dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 2, 0), True),
         (dt.datetime(2016, 12, 31, 23, 59, 59), dt.datetime(2016, 12, 31, 23, 0), False),
     ]
+
+
+def test_all_key_series_keeps_out_of_range_and_null_keys(spark):
+    rows = [("A", 0), ("A", 2), (None, 1), (None, 1), ("Z", 9)]
+    df = spark.createDataFrame(rows, "k string, p int")
+    got = {r.k: r.series for r in S.all_key_series(df, ["k"], F.col("p"), 3).collect()}
+    assert got == {"A": [1, 0, 1], None: [0, 2, 0], "Z": [0, 0, 0]}
