@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.values import is_valid_beat, week_start
 from blotter.operators import series as S
+from blotter.operators.lookup import small
 from blotter.operators.ranking import global_position
 from blotter.session import materialize
 
@@ -104,8 +105,7 @@ def feature_entries(lag_rows: DataFrame, index: DataFrame, lags: int = 5) -> Dat
     small.
     """
     k = index.count()
-    lookup = index.select("beat", "idx")
-    lookup = F.broadcast(lookup) if k <= 1_000_000 else lookup
+    lookup = small(index.select("beat", "idx"))
     joined = lag_rows.join(lookup, on="beat", how="left")
     entries = F.array(
         F.struct(F.coalesce("idx", F.lit(k)).cast("int").alias("slot"), F.lit(1.0).alias("value")),

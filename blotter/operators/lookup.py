@@ -1,0 +1,14 @@
+"""Joins with lookup tables whose size is checked, not assumed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_MAX_ROWS = 1_000_000
+
+
+def small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it small; otherwise
+    unchanged, so the join falls back to a shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import series as S
-
-
-def _lookup(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a lookup table when a count proves it small; otherwise leave
-    the join to a shuffle."""
-    return F.broadcast(small) if small.count() <= max_rows else small
+from blotter.operators.lookup import small
 
 
 def year_panel(df: DataFrame, key: str, first: int, last: int, keys_df: DataFrame | None = None) -> DataFrame:
@@ -66,14 +61,6 @@ def trailing_sum(panel: DataFrame, key: str, order: str, value: str, width: int,
     return panel.withColumn(name, F.sum(value).over(w))
 
 
-def with_previous(panel: DataFrame, key: str, order: str, value: str = "n") -> DataFrame:
-    """Adds ``prev_n`` (the previous period's value, NULL for the first) and
-    ``change``. Partitions hold one key's calendar. NULL keys are kept."""
-    w = Window.partitionBy(key).orderBy(order)
-    prev = F.lag(value, 1).over(w)
-    return panel.withColumn("prev_n", prev).withColumn("change", F.col(value) - F.col("prev_n"))
-
-
 def rank_within(panel: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
     """Row number within each group; partitions hold one period's keys."""
     return panel.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
@@ -83,5 +70,5 @@ def attach_district(timed: DataFrame, beats: DataFrame) -> DataFrame:
     """Each incident's district from the beat table, matched on exact beat
     text; incidents whose beat is not listed are dropped."""
     lookup = beats.select(F.col("beat").alias("_beat"), F.col("district").alias("_district"))
-    joined = timed.join(_lookup(lookup), timed["beat"] == F.col("_beat"), "inner")
+    joined = timed.join(small(lookup), timed["beat"] == F.col("_beat"), "inner")
     return joined.drop("_beat").withColumn("district", F.col("_district")).drop("_district")

@@ -10,19 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.lookup import small
 from blotter.functions.values import (
     is_flag_text, iso_weekday, parse_wall_clock, read_flag, violent_flag, week_start,
 )
 
-LOOKUP_MAX_ROWS = 1_000_000
-
-
-def small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it small; otherwise
-    unchanged, so the join falls back to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def type_extract(extract: DataFrame) -> DataFrame:
     """Every export row typed, repeats kept."""
     ts = parse_wall_clock("occurred")

@@ -13,6 +13,7 @@ from blotter.functions.values import iso_weekday
 from blotter.operators import comparison as CP
 from blotter.operators import panels as PN
 from blotter.operators import quality as Q
+from blotter.operators.lookup import small
 from blotter.operators import series as S
 from blotter.plans.common import tables, timed, ttest_sql, with_current
 from blotter.session import materialize, scratch_path, shared_dir
@@ -186,7 +187,7 @@ def beat_incident_density(spark: SparkSession, folder: str) -> DataFrame:
     beats = tb.beats()
     t = timed(spark, folder).where(F.col("yr").between(2001, 2020))
     panel = PN.year_panel(t, "beat", 2001, 2020, keys_df=beats.select("beat"))
-    areas = Q.small(beats.select("beat", "district", "area_sq_km"))
+    areas = small(beats.select("beat", "district", "area_sq_km"))
     out = panel.join(areas, on="beat", how="inner")
     return out.select(
         "beat", "district", "year", "n", "area_sq_km",
