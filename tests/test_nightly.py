@@ -29,3 +29,13 @@ def test_reports_read_back_as_their_results(spark, tiny_dir, tmp_path):
         assert_same(back, tiny_dir, sql)
     metrics = read_csv_report(spark, os.path.join(out, "ward_term_rate_ttest"), "metric string, value double")
     assert sorted(r.metric for r in metrics.collect()) == ["df", "mean_diff", "n1", "n2", "p", "t"]
+
+
+def test_command_line(spark, tiny_dir, tmp_path, capsys):
+    from blotter.cli import main
+    out = str(tmp_path / "cli")
+    rows = dict(main(["nightly", "--extract", os.path.join(tiny_dir, "incident_extract.parquet"), "--out", out,
+                      "--top-k", "5"]))
+    assert rows["top_blocks_2017_2019"] == 5 and rows["ward_term_rate_ttest"] == 1
+    assert "monthly_seasonal_average" in capsys.readouterr().out
+    assert os.path.isdir(os.path.join(out, "arrest_profile_hour"))
