@@ -66,3 +66,16 @@ def test_global_position_matches_sorting(spark, ns):
     got = {r.key: r.pos for r in global_position(df, [F.col("n").desc(), F.col("key").asc()], "pos").collect()}
     want = {k: i for i, (k, _) in enumerate(sorted(rows, key=lambda kv: (-kv[1], kv[0])))}
     assert got == want
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(alphabet='ab ,"', max_size=12), min_size=1, max_size=20))
+def test_csv_split_matches_python_csv_on_random_lines(spark, lines):
+    import csv
+    import io
+    from blotter.functions.csvline import split_csv_line
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", split_csv_line("line").alias("f")).collect()}
+    for i, line in enumerate(lines):
+        want = next(csv.reader(io.StringIO(line)), [""])
+        assert got[i] == want, (line, got[i], want)
