@@ -79,3 +79,35 @@ def test_csv_split_matches_python_csv_on_random_lines(spark, lines):
     for i, line in enumerate(lines):
         want = next(csv.reader(io.StringIO(line)), [""])
         assert got[i] == want, (line, got[i], want)
+
+
+_UPDATES = ["01/01/2020 10:00:00 AM", "02/01/2020 10:00:00 AM", "garbage", None, ""]
+_VALUES = ["A", "B", "c", "", None]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(_UPDATES), st.sampled_from(_VALUES),
+                          st.sampled_from(_VALUES)), min_size=1, max_size=30))
+def test_merge_matches_brute_force(spark, rows):
+    from blotter.operators.current import current_incidents
+    from blotter.sources.tables import EXTRACT_SCHEMA
+    base = {f.name: None for f in EXTRACT_SCHEMA.fields}
+    records = [{**base, "incident_id": i, "updated_on": u, "block": b, "arrest": a} for i, u, b, a in rows]
+    df = spark.createDataFrame(records, EXTRACT_SCHEMA)
+    got = {r.incident_id: (r.block, r.arrest, r.updated_on) for r in current_incidents(df).collect()}
+
+    def readable(u):
+        return {"01/01/2020 10:00:00 AM": 1, "02/01/2020 10:00:00 AM": 2}.get(u)
+
+    want = {}
+    for i in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == i]
+        top = max((readable(r[1]) or 0) for r in mine)
+        tied = [r for r in mine if (readable(r[1]) or 0) == top]
+
+        def largest(values):
+            present = [v for v in values if v is not None]
+            return max(present) if present else None
+
+        want[i] = (largest([r[2] for r in tied]), largest([r[3] for r in tied]), largest([r[1] for r in tied]))
+    assert got == want
