@@ -102,7 +102,7 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     allowed = F.floor(F.col("n") * (100 - percent) / 100)  # n-grams that a partner may lack
     prefix = ranked.where(F.col("n") - F.col("n_shared") + F.col("place") <= allowed + 1)
     length = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9)
-    posted = prefix.select("doc_id", "gram", F.explode(F.array(length, length + 1)).alias("length"))
+    posted = staged(prefix.select("doc_id", "gram", F.explode(F.array(length, length + 1)).alias("length")), "ngram-prefixes")
     first = posted.groupBy("gram", "length").agg(F.min("doc_id").alias("first"))
     return connected_components(posted.join(first, ["gram", "length"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.staging import keyed, map_arrow
+from blotter.llm.staging import keyed, map_arrow, whole_runs
 from blotter.llm.words import hashed_ngrams, hashed_words, mix
 
 _ANCHOR_WORDS = 8
@@ -90,17 +90,14 @@ def _segments(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     return rows
 
 
-def _factors(table: pa.Table, window: int) -> pa.RecordBatch:
+def _factors(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Parse the segments of some anchors against all of them as the reference."""
-    table = table.combine_chunks()
-    anchor, doc_id, start, n_words = (table[c].to_numpy() for c in ("anchor", "doc_id", "start", "n_words"))
+    anchor, doc_id, start, n_words = (batch[c].to_numpy() for c in ("anchor", "doc_id", "start", "n_words"))
     settled = n_words > 0
     out_doc, out_start, out_words = [doc_id[settled]], [start[settled]], [n_words[settled]]
     look = np.flatnonzero(~settled)
     if len(look):
-        column = table["windows"].take(pa.array(look))
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+        column = batch["windows"].take(pa.array(look))
         offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4).astype(np.int64) // _HASH_BYTES
         raw = np.frombuffer(column.buffers()[2], np.uint8, (offsets[-1] - offsets[0]) * _HASH_BYTES, offsets[0] * _HASH_BYTES).reshape(-1, _HASH_BYTES)
         offsets = offsets - offsets[0]
@@ -142,21 +139,8 @@ def repeated_factors(docs: DataFrame, window: int = 35, id_column: str = "doc_id
     segments = map_arrow(texts, lambda batch: _segments(batch, window), _SEGMENT)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # rows of the last anchor, which may go on in the next batch
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            anchors = batch["anchor"].to_numpy()
-            cut = int(np.searchsorted(anchors, anchors[-1]))
-            if cut:
-                yield _factors(pa.Table.from_batches([*waiting, batch.slice(0, cut)]), window)
-                waiting = []
-            elif waiting and waiting[-1]["anchor"][-1].as_py() != anchors[0]:
-                yield _factors(pa.Table.from_batches(waiting), window)
-                waiting = []
-            waiting.append(batch.slice(cut))
-        if waiting:
-            yield _factors(pa.Table.from_batches(waiting), window)
+        for batch in whole_runs(batches, ["anchor"]):
+            yield _factors(batch, window)
 
     return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(parse, "doc_id long, start int, n_words int")
 

@@ -39,6 +39,28 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         low = high
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Regroup the batches of a sorted partition so that rows with equal keys stay together."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch[key].to_numpy() for key in keys]
+        if waiting and last != tuple(c[0] for c in columns):
+            yield pa.concat_batches(waiting)
+            waiting = []
+        last = tuple(c[-1] for c in columns)
+        other = np.flatnonzero(np.any([c != c[-1] for c in columns], axis=0))
+        cut = int(other[-1]) + 1 if len(other) else 0
+        if cut:
+            yield pa.concat_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, column: str = "text") -> DataFrame:
     """Apply ``function`` to slices of the Arrow batches of ``df``; None gives no rows."""
 
