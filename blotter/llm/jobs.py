@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import language_id, ngram_join, packing, relative_parse, secret_ownership
+from blotter.llm import binary_codes, language_id, ngram_join, packing, relative_parse, secret_ownership, sentence_pieces, training_order
+from blotter.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 WORD_TOKENIZER_END = 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -56,3 +58,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are alike by 85 percent or more."""
     return ngram_join.near_duplicates(_documents(spark, folder), words=4, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return binary_codes.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.9)
+
+
+def training_order_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as sequences of 2048 tokens, written in training order under the shared folder."""
+    target = scratch_path(spark, "training-order")
+    return training_order.write_training_order(_documents(spark, folder), target, tokenizer_file(WORD_TOKENIZER), WORD_TOKENIZER_END, length=2048)
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, by number and checksum, and the words that two libraries encode differently."""
+    return sentence_pieces.encoded_pieces(_documents(spark, folder), tokenizer_file(PIECE_MODEL), threads=False).drop("ids")
