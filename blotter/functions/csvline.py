@@ -21,9 +21,11 @@ from blotter.functions.values import col
 # A token: a comma, then either a quoted field (opening quote, any non-quote
 # or doubled quote, an optional closing quote, then any text up to the next
 # comma, kept as is) or a plain field (anything up to the next comma).
-_TOKEN = r',("(?:[^"]|"")*"?[^,]*|[^,]*)'
+# Possessive repetition keeps the match from using the stack, however long a
+# field is.
+_TOKEN = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 # Parts of a quoted token: the body between the quotes, and the text after.
-_QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
 def _unquote(token: Column) -> Column:

@@ -25,7 +25,7 @@ FALSE_TEXTS = ("false", "f", "no", "n", "0")
 # Occurrence and update times are written as "MM/dd/yyyy hh:mm:ss AM" on the
 # local wall clock. The pattern fixes every position, so the parts can be cut
 # out with substring once it matches.
-WALL_CLOCK_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
+WALL_CLOCK_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
 
 def col(c: str | Column) -> Column:
@@ -70,7 +70,7 @@ def is_flag_text(c: str | Column) -> Column:
 
 def is_valid_beat(c: str | Column) -> Column:
     """A usable beat key: non-empty and ASCII digits only."""
-    return F.coalesce(col(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def violent_flag(c: str | Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.stats import student_t_two_sided_p
+from blotter.session import materialize
 
 
 def label_period(day: Column, cutoff: dt.date) -> Column:
@@ -25,14 +26,16 @@ def period_rates(timed: DataFrame, key: str, cutoff: dt.date, by: list[str] | No
     """Per (by, period, key, month of year): incidents over the number of
     distinct years having incidents anywhere in that period.
 
-    A cutoff inside a year makes that year count in both periods. The year
-    counts hold one row per (by, period), so they are broadcast.
+    A cutoff inside a year makes that year count in both periods. Counts per
+    year are stored once; both the cells and the numbers of years come from
+    them, so the incidents are merged a single time.
     """
     by = list(by or [])
     labelled = timed.withColumn("period", label_period(F.col("day"), cutoff))
-    cells = labelled.groupBy(*by, "period", key, "month").agg(F.count(F.lit(1)).alias("n"))
-    years = labelled.groupBy(*by, "period").agg(F.count_distinct("yr").alias("years"))
-    out = cells.join(F.broadcast(years), on=[*by, "period"], how="inner")
+    yearly = materialize(labelled.groupBy(*by, "period", key, "month", "yr").agg(F.count(F.lit(1)).alias("n")))
+    cells = yearly.groupBy(*by, "period", key, "month").agg(F.sum("n").alias("n"))
+    years = yearly.groupBy(*by, "period").agg(F.count_distinct("yr").alias("years"))
+    out = cells.join(years, on=[*by, "period"], how="inner")
     return out.select(*by, "period", key, "month", "n", "years", (F.col("n") / F.col("years")).alias("rate"))
 
 

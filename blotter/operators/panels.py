@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import series as S
-from blotter.operators.lookup import small
 
 
 def year_panel(df: DataFrame, key: str, first: int, last: int, keys_df: DataFrame | None = None) -> DataFrame:
@@ -70,5 +69,5 @@ def attach_district(timed: DataFrame, beats: DataFrame) -> DataFrame:
     """Each incident's district from the beat table, matched on exact beat
     text; incidents whose beat is not listed are dropped."""
     lookup = beats.select(F.col("beat").alias("_beat"), F.col("district").alias("_district"))
-    joined = timed.join(small(lookup), timed["beat"] == F.col("_beat"), "inner")
+    joined = timed.join(lookup, timed["beat"] == F.col("_beat"), "inner")
     return joined.drop("_beat").withColumn("district", F.col("_district")).drop("_district")

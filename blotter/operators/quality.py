@@ -1,8 +1,7 @@
 """Typing and validation of the incident export.
 
 Checks are column expressions evaluated in one pass. The only join is with
-the offence-code table, a small lookup that is broadcast once a count proves
-its size.
+the offence-code table, whose file size tells Spark to broadcast it.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.lookup import small
 from blotter.functions.values import (
     is_flag_text, iso_weekday, parse_wall_clock, read_flag, violent_flag, week_start,
 )
@@ -37,12 +35,12 @@ def type_extract(extract: DataFrame) -> DataFrame:
 
 def _with_code_match(extract: DataFrame, codes: DataFrame) -> DataFrame:
     lookup = codes.select(F.col("iucr").alias("_code")).distinct()
-    joined = extract.join(small(lookup), extract["iucr"] == F.col("_code"), "left")
+    joined = extract.join(lookup, extract["iucr"] == F.col("_code"), "left")
     return joined.withColumn("_code_ok", F.col("_code").isNotNull()).drop("_code")
 
 
-_RANGE_1_50 = "^([1-9]|[1-4][0-9]|50)$"
-_RANGE_1_77 = "^([1-9]|[1-6][0-9]|7[0-7])$"
+_RANGE_1_50 = r"^([1-9]|[1-4][0-9]|50)\z"
+_RANGE_1_77 = r"^([1-9]|[1-6][0-9]|7[0-7])\z"
 
 
 def quality_report(extract: DataFrame, codes: DataFrame) -> DataFrame:
@@ -58,13 +56,13 @@ def quality_report(extract: DataFrame, codes: DataFrame) -> DataFrame:
         "updated_on": parse_wall_clock("updated_on").isNotNull(),
         "arrest": is_flag_text("arrest"),
         "domestic": is_flag_text("domestic"),
-        "beat": F.col("beat").rlike("^[0-9]{4}$"),
+        "beat": F.col("beat").rlike(r"^[0-9]{4}\z"),
         "ward": F.col("ward").rlike(_RANGE_1_50),
         "community_area": F.col("community_area").rlike(_RANGE_1_77),
         "iucr": F.col("_code_ok"),
         "year": F.when(
             occ_ts.isNotNull(), F.col("year") == F.lpad(F.year(occ_ts).cast("string"), 4, "0")
-        ).otherwise(F.col("year").rlike("^[0-9]{4}$")),
+        ).otherwise(F.col("year").rlike(r"^[0-9]{4}\z")),
         "latitude": F.lit(True),
     }
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -94,7 +92,7 @@ def quarantine_checks(extract: DataFrame, codes: DataFrame) -> DataFrame:
     checks = [
         ("occurred", parse_wall_clock("occurred").isNotNull()),
         ("arrest", is_flag_text("arrest")),
-        ("beat", F.coalesce(F.col("beat").rlike("^[0-9]{4}$"), F.lit(False))),
+        ("beat", F.coalesce(F.col("beat").rlike(r"^[0-9]{4}\z"), F.lit(False))),
         ("iucr", F.col("_code_ok")),
     ]
     failed = F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks])
@@ -116,9 +114,9 @@ def unknown_codes(extract: DataFrame, codes: DataFrame) -> DataFrame:
     """Codes used in the export that the code table lacks exactly, with the
     code they would match after trimming and upper-casing."""
     used = extract.where(F.col("iucr").isNotNull()).groupBy("iucr").agg(F.count(F.lit(1)).alias("n"))
-    known = small(codes.select("iucr", "primary_type"))
+    known = codes.select("iucr", "primary_type")
     unknown = used.join(known.select("iucr"), on="iucr", how="left_anti")
-    cleaned = unknown.withColumn("cleaned", F.upper(F.trim("iucr")))
+    cleaned = unknown.withColumn("cleaned", F.upper(F.regexp_replace("iucr", r"^\s+|\s+\z", "")))
     lookup = known.select(F.col("iucr").alias("_c"), F.col("primary_type"))
     out = cleaned.join(lookup, cleaned["cleaned"] == F.col("_c"), "left")
     return out.select("iucr", "n", "cleaned", F.col("_c").isNotNull().alias("matches_cleaned"), "primary_type")
@@ -127,7 +125,7 @@ def unknown_codes(extract: DataFrame, codes: DataFrame) -> DataFrame:
 def class_flags(current: DataFrame, codes: DataFrame) -> DataFrame:
     """Per current incident: violent flag, typed arrest, index code and
     category from the code table (exact code match)."""
-    lookup = small(codes.select(F.col("iucr").alias("_c"), "index_code", F.col("primary_type").alias("category")))
+    lookup = codes.select(F.col("iucr").alias("_c"), "index_code", F.col("primary_type").alias("category"))
     joined = current.join(lookup, current["iucr"] == F.col("_c"), "left")
     return joined.select(
         "incident_id", "iucr", violent_flag("iucr").alias("violent"), read_flag("arrest").alias("arrest"),
@@ -139,7 +137,7 @@ def unmapped_beats(current: DataFrame, beats: DataFrame) -> DataFrame:
     """Incident beats missing from the beat table (NULL included) with their
     incidents, and listed beats without incidents."""
     used = current.groupBy("beat").agg(F.count(F.lit(1)).alias("n"))
-    listed = small(beats.select("beat"))
+    listed = beats.select("beat")
     unlisted = used.join(listed, on="beat", how="left_anti").select(F.lit("unlisted").alias("kind"), "beat", "n")
     unused = listed.join(used.select("beat"), on="beat", how="left_anti").select(
         F.lit("unused").alias("kind"), "beat", F.lit(0).cast("bigint").alias("n")
@@ -149,6 +147,6 @@ def unmapped_beats(current: DataFrame, beats: DataFrame) -> DataFrame:
 
 def categories(current: DataFrame, codes: DataFrame) -> DataFrame:
     """Adds ``category``: primary_type of the exactly matching code, else NULL."""
-    lookup = small(codes.select(F.col("iucr").alias("_c"), F.col("primary_type").alias("category")))
+    lookup = codes.select(F.col("iucr").alias("_c"), F.col("primary_type").alias("category"))
     return current.join(lookup, current["iucr"] == F.col("_c"), "left").drop("_c")
 

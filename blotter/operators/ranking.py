@@ -29,30 +29,29 @@ def top_k(df: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 
 def top_k_per(df: DataFrame, group: str, key: str, k: int = 10) -> DataFrame:
-    """The k most frequent key values within each group: group, rank, key, n.
+    """The k most frequent key values within each group: group, rank, key, n."""
+    return top_counts_per(df.groupBy(group, key).agg(F.count(F.lit(1)).alias("n")), group, key, k)
 
-    The window runs over (group, key) counts, so a partition holds one row per
-    distinct key of a group, not the group's rows.
-    """
-    counts = df.groupBy(group, key).agg(F.count(F.lit(1)).alias("n"))
+
+def top_counts_per(counts: DataFrame, group: str, key: str, k: int) -> DataFrame:
+    """The k largest counts ``n`` of each group, ranked; tasks drop all but
+    their own k best before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*_rank_order("n", key))).cast("int")
-    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select(group, "rank", key, "n")
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select(group, "rank", key, "n")
 
 
 def concentration_per(df: DataFrame, group: str, key: str, k: int = 10) -> DataFrame:
     """Per group: total rows, the top key and its share, and the share of the
-    k largest keys."""
-    counts = df.groupBy(group, key).agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*_rank_order("n", key)))
-    ranked = counts.withColumn("_r", rank)
-    out = ranked.groupBy(group).agg(
-        F.sum("n").alias("total"),
-        F.max(F.when(F.col("_r") == 1, F.col(key))).alias(f"top_{key}"),
-        F.max(F.when(F.col("_r") == 1, F.col("n"))).alias("top_n"),
-        F.sum(F.when(F.col("_r") <= k, F.col("n"))).alias("_topk"),
-    )
-    return out.select(
+    k largest keys.
+
+    Totals are plain sums, and only the k best keys of a group are ranked, so
+    no task sorts all keys of a group."""
+    counts = materialize(df.groupBy(group, key).agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy(group).agg(F.sum("n").alias("total"))
+    first = F.col("rank") == 1
+    best = top_counts_per(counts, group, key, k).groupBy(F.col(group).alias("_group")).agg(
+        F.max(F.when(first, F.col(key))).alias(f"top_{key}"), F.max("n").alias("top_n"), F.sum("n").alias("_topk"))
+    return totals.join(best, totals[group].eqNullSafe(best["_group"])).select(
         group, "total", f"top_{key}", "top_n",
         (F.col("top_n") / F.col("total")).alias("top_share"),
         (F.col("_topk") / F.col("total")).alias(f"top{k}_share"),

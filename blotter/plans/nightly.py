@@ -1,7 +1,7 @@
 """The nightly report batch: read the export once, write every summary
 report to its own folder, and return one line per report.
 
-The current incidents are computed once and checkpointed to the shared
+The current incidents are computed once and stored as Parquet in the shared
 folder; every report reads that table, so the export is scanned and merged a
 single time and a lost executor never forces the merge to be redone.
 Reports replace their folders, so a rerun never appends.
@@ -19,15 +19,18 @@ from blotter.operators import profiles as P
 from blotter.operators.current import timed_incidents
 from blotter.plans.beats import pair_correlation_ranking
 from blotter.plans.locations import top_blocks
-from blotter.session import materialize, shared_dir
+from blotter.session import scratch_path, shared_dir
 from blotter.sources.reports import metrics_long, read_csv_report, write_csv_report
-from blotter.sources.tables import read_extract
+from blotter.sources.tables import read_export
+
+# Columns of the current incidents that the reports read.
+REPORT_INPUT = ("ts", "day", "yr", "month", "arrest", "beat", "block", "ward")
 
 REPORT_ORDER = {
     "monthly_seasonal_average": ["month"],
     "top_blocks_2017_2019": ["rank"],
     "beat_pair_correlation": ["rank"],
-    "ward_term_rate_ttest": ["metric"],
+    "ward_term_rate_ttest": ["t"],
     "arrest_profile_month": ["month"],
     "arrest_profile_weekday": ["weekday"],
     "arrest_profile_hour": ["hour"],
@@ -50,20 +53,19 @@ def build_reports(timed: DataFrame, cutoff: dt.date = dt.date(2011, 5, 16), top_
 
 
 def run_nightly(spark: SparkSession, extract_path: str, out_dir: str, cutoff: dt.date = dt.date(2011, 5, 16),
-                top_k: int = 10, pairs_k: int = 300) -> DataFrame:
-    """Write each report to ``out_dir/<report>`` as CSV (the t-test as
-    labelled metrics) and return (report, n_rows)."""
-    shared_dir(spark)
-    timed = materialize(timed_incidents(read_extract(spark, extract_path)))
+                top_k: int = 10, pairs_k: int = 300, extract_format: str = "parquet") -> DataFrame:
+    """Write each report to ``out_dir/<report>`` as CSV and return (report,
+    n_rows). The t-test is also written as labelled metrics, beside its row."""
+    stored = scratch_path(spark, "nightly_incidents")
+    timed_incidents(read_export(spark, extract_path, extract_format)).select(*REPORT_INPUT).write.parquet(stored)
+    timed = spark.read.parquet(stored)
     counts = []
     for name, df in build_reports(timed, cutoff, top_k, pairs_k).items():
         path = f"{out_dir.rstrip('/')}/{name}"
         if name == "ward_term_rate_ttest":
-            write_csv_report(metrics_long(df), path, REPORT_ORDER[name])
-            counts.append((name, 1))
-        else:
-            write_csv_report(df, path, REPORT_ORDER[name])
-            counts.append((name, read_csv_report(spark, path, df.schema).count()))
+            write_csv_report(metrics_long(df), f"{path}_metrics", ["metric"])
+        write_csv_report(df, path, REPORT_ORDER[name])
+        counts.append((name, read_csv_report(spark, path, df.schema).count()))
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
 

@@ -9,13 +9,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.values import iso_weekday
+from blotter.functions.values import is_true, iso_weekday
 from blotter.operators import comparison as CP
 from blotter.operators import panels as PN
 from blotter.operators import quality as Q
-from blotter.operators.lookup import small
 from blotter.operators import series as S
-from blotter.plans.common import tables, timed, ttest_sql, with_current
+from blotter.plans.common import current, tables, timed, ttest_sql, with_current
 from blotter.session import materialize, scratch_path, shared_dir
 from blotter.sources.reports import write_metrics
 
@@ -187,7 +186,7 @@ def beat_incident_density(spark: SparkSession, folder: str) -> DataFrame:
     beats = tb.beats()
     t = timed(spark, folder).where(F.col("yr").between(2001, 2020))
     panel = PN.year_panel(t, "beat", 2001, 2020, keys_df=beats.select("beat"))
-    areas = small(beats.select("beat", "district", "area_sq_km"))
+    areas = beats.select("beat", "district", "area_sq_km")
     out = panel.join(areas, on="beat", how="inner")
     return out.select(
         "beat", "district", "year", "n", "area_sq_km",
@@ -201,3 +200,44 @@ BEAT_INCIDENT_DENSITY_SQL = with_current(
 FROM beat_areas b CROSS JOIN (SELECT unnest(range(2001, 2021)) AS y) y
 LEFT JOIN (SELECT beat, yr, count(*) AS n FROM t GROUP BY 1, 2) c ON c.beat = b.beat AND c.yr = y.y""",
 )
+
+
+def ward_month_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts 2001-2020 for wards 1 to 50, 0 where none, split into the
+    periods before and after 2011-05-16; the month of the cutoff has a row for
+    each."""
+    split = (CUTOFF.year - 2001) * 12 + CUTOFF.month - 1
+    month = S.month_index(F.col("ts"), 2001)
+    inside = timed(spark, folder).where((F.col("yr") >= 2001) & (F.col("yr") <= 2020))
+    # The cutoff's month takes two places of a ward's series, later months move up by one.
+    place = month + (CP.label_period(F.col("day"), CUTOFF) == "second").cast("int")
+    wards = spark.range(1, 51).select(F.col("id").cast("string").alias("ward"))
+    series = S.densify_keys(wards, S.dense_series(inside, ["ward"], place, 241), ["ward"], 241)
+    later = F.col("place") > split
+    return S.explode_series(series, ["ward"], lambda i: i, "place", "n").select(
+        "ward", F.add_months(F.lit(dt.date(2001, 1, 1)), F.col("place") - later.cast("int")).alias("month_start"),
+        F.when(later, "second").otherwise("first").alias("period"), "n")
+
+
+def beat_area_arrest_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents, arrests and arrests per incident for every listed beat and
+    year 2001-2020; the rate is NULL where there are no incidents."""
+    counts = timed(spark, folder).groupBy("beat", F.col("yr").alias("year")).agg(
+        F.count("*").alias("incidents"), F.count_if(is_true("arrest")).alias("arrests"))
+    years = tables(spark, folder).beats().select("beat", F.explode(F.sequence(F.lit(2001), F.lit(2020))).alias("year"))
+    return years.join(counts, ["beat", "year"], "left").select(
+        "beat", "year", F.coalesce("incidents", F.lit(0)).alias("incidents"), F.coalesce("arrests", F.lit(0)).alias("arrests"),
+        (F.col("arrests") / F.col("incidents")).alias("arrest_rate"))
+
+
+def ward_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current incident with its ward, or the one that most incidents of
+    its block have (the smallest on a tie), and where it comes from."""
+    valid = F.when(F.col("ward").rlike(r"^([1-9]|[1-4][0-9]|50)\z"), F.col("ward"))
+    incidents = current(spark, folder).select("incident_id", F.when(F.col("block") != "", F.col("block")).alias("block"), valid.alias("own"))
+    counts = incidents.where("block is not null and own is not null").groupBy("block", "own").agg(F.count("*").alias("n"))
+    usual = counts.groupBy("block").agg(F.max(F.struct("n", (-F.col("own").cast("int")).alias("ward")))["ward"].alias("ward"))
+    filled = usual.select("block", (-F.col("ward")).cast("string").alias("usual"))
+    return incidents.join(filled, "block", "left").select(
+        "incident_id", F.coalesce("own", "usual").alias("ward"),
+        F.when(F.col("own").isNotNull(), "recorded").when(F.col("usual").isNotNull(), "block").otherwise("none").alias("source"))

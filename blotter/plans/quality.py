@@ -17,15 +17,12 @@ from blotter.session import scratch_path
 
 
 def incident_extract_typing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every export row typed: parsed time, calendar parts, flags. The typed
-    rows are written once; the number of rows whose time cannot be read is
-    counted from the written table and recorded beside it."""
-    root = scratch_path(spark, "typed_extract")
-    Q.type_extract(tables(spark, folder).extract()).write.mode("overwrite").parquet(f"{root}/rows")
-    typed = spark.read.parquet(f"{root}/rows")
-    unreadable = typed.where(F.col("occurred").isNull()).count()
-    spark.createDataFrame([("unreadable_occurred", unreadable)], "metric string, rows bigint").write.mode(
-        "overwrite").parquet(f"{root}/counts")
+    """Every export row typed: parsed time, calendar parts, flags. The number
+    of rows whose time cannot be read is counted from that column alone and
+    recorded."""
+    typed = Q.type_extract(tables(spark, folder).extract())
+    unreadable = typed.agg(F.lit("unreadable_occurred").alias("metric"), F.count_if(F.col("occurred").isNull()).alias("rows"))
+    unreadable.write.parquet(scratch_path(spark, "typed_extract_counts"))
     return typed
 
 
@@ -109,12 +106,17 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows failing a check, with every failed check named; the
     quarantined and clean rows are written to their own tables."""
     tb = tables(spark, folder)
-    checked = Q.quarantine_checks(tb.extract(), tb.codes())
-    root = scratch_path(spark, "quarantine")
-    # One pass writes both sets: the table is partitioned by outcome.
-    checked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy("quarantined").parquet(root)
-    bad = spark.read.parquet(f"{root}/quarantined=true")
-    return bad.select("incident_id", "occurred", "arrest", "beat", "iucr", "reasons")
+    return split_invalid_rows(spark, tb.extract(), tb.codes(), scratch_path(spark, "validated"))
+
+
+def split_invalid_rows(spark: SparkSession, extract: DataFrame, codes: DataFrame, out_dir: str) -> DataFrame:
+    """Write the rows that pass every check to ``out_dir``/incidents and the
+    others, with their failed checks, to ``out_dir``/quarantine; returns the
+    quarantine table, which may be empty."""
+    bad = Q.quarantined(extract, codes)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    Q.clean_rows(extract, codes).write.mode("overwrite").parquet(f"{out_dir}/incidents")
+    return spark.read.schema(bad.schema).parquet(f"{out_dir}/quarantine")
 
 
 QUARANTINE_INVALID_ROWS_SQL = f"""

@@ -40,8 +40,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    on the context). When neither is set, as in a local session, a private
-    folder is created and registered as the checkpoint folder.
+    on the context). When neither is set, a local session gets a private
+    folder, registered as its checkpoint folder; on a cluster, whose executors
+    could not see such a folder, that is an error.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
         return found.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
     return sc.getCheckpointDir().rstrip("/")
 

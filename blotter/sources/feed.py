@@ -24,7 +24,7 @@ HEADER_FIELDS = (
 HEADER_TEXT = ",".join(HEADER_FIELDS)
 FIELD_COUNT = len(HEADER_FIELDS)
 
-_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Typed record columns, in output order.
 RECORD_COLUMNS = (
@@ -49,7 +49,7 @@ def classify(lines: DataFrame) -> DataFrame:
     """Adds ``fields``, ``n_fields``, ``kind`` (header, blank, valid, invalid)
     and ``reason`` (NULL unless invalid)."""
     split = with_fields(lines).withColumn("n_fields", F.size("fields"))
-    id_ok = F.coalesce(field(0).rlike("^[0-9]+$") & field(0).try_cast("bigint").isNotNull(), F.lit(False))
+    id_ok = F.coalesce(field(0).rlike(r"^[0-9]+\z") & field(0).try_cast("bigint").isNotNull(), F.lit(False))
     date_ok = parse_wall_clock(field(2)).isNotNull()
     upd_ok = parse_wall_clock(field(18)).isNotNull()
     n = F.col("n_fields")
@@ -116,7 +116,7 @@ def type_record(text: DataFrame) -> DataFrame:
         elif name in ("arrest", "domestic"):
             out.append(read_flag(c).alias(name))
         elif name == "year":
-            out.append(F.when(c.rlike(r"^\d{4}$"), c.try_cast("int")).alias(name))
+            out.append(F.when(c.rlike(r"^\d{4}\z"), c.try_cast("int")).alias(name))
         elif name in ("x_coordinate", "y_coordinate", "latitude", "longitude"):
             c = c if dict(text.dtypes)[name] == "string" else c.cast("string")
             out.append(_number(c).alias(name))

@@ -92,14 +92,19 @@ EXPORT_CSV_HEADER = (
 )
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The export delivered as CSV files with one header line each: every
-    field read as text with a declared schema (never inferred, so a code such
-    as 0110 keeps its zero), quotes honoured, then typed like the Parquet
-    export. The header must name the export's 21 fields in order."""
-    text_schema = T.StructType([T.StructField(h, T.StringType()) for h in EXPORT_CSV_HEADER])
+def read_export_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of an export delivered as CSV files with one header line
+    each, as text under the export's column names.
+
+    The header names the 21 fields in order and may add Location, which is
+    dropped. The schema is declared, never inferred, so a code such as 0110
+    keeps its zero. Quotes and line breaks inside fields are honoured; an
+    empty field is NULL.
+    """
+    header = spark.read.option("header", "true").csv(path).columns
+    names = [*EXPORT_CSV_HEADER, "Location"][:max(len(header), len(EXPORT_CSV_HEADER))]
     raw = (
-        spark.read.schema(text_schema)
+        spark.read.schema(T.StructType([T.StructField(name, S) for name in names]))
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -113,8 +118,16 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("emptyValue", "")
         .csv(path)
     )
-    cols = []
-    for (name, dtype), header in zip(EXTRACT_FIELDS, EXPORT_CSV_HEADER):
-        c = F.col(f"`{header}`")
-        cols.append((c.try_cast(dtype) if dtype != S else c).alias(name))
-    return raw.select(*cols)
+    return raw.select(*(F.col(f"`{header}`").alias(name) for (name, _), header in zip(EXTRACT_FIELDS, EXPORT_CSV_HEADER)))
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The export delivered as CSV, typed like the Parquet export."""
+    text = read_export_csv_text(spark, path)
+    return text.select(*((F.col(name).try_cast(kind) if kind != S else F.col(name)).alias(name) for name, kind in EXTRACT_FIELDS))
+
+
+def read_export(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The incident export from ``parquet`` or ``csv`` files."""
+    readers = {"parquet": read_extract, "csv": read_export_csv}
+    return readers[file_format](spark, path)

@@ -27,8 +27,10 @@ def test_reports_read_back_as_their_results(spark, tiny_dir, tmp_path):
         back = read_csv_report(spark, os.path.join(out, name), schema)
         assert back.count() == first[name]
         assert_same(back, tiny_dir, sql)
-    metrics = read_csv_report(spark, os.path.join(out, "ward_term_rate_ttest"), "metric string, value double")
-    assert sorted(r.metric for r in metrics.collect()) == ["df", "mean_diff", "n1", "n2", "p", "t"]
+    metrics = read_csv_report(spark, os.path.join(out, "ward_term_rate_ttest_metrics"), "metric string, value double")
+    values = {r.metric: r.value for r in metrics.collect()}
+    row = read_csv_report(spark, os.path.join(out, "ward_term_rate_ttest"), "n1 long, n2 long, mean_diff double, t double, df double, p double").first()
+    assert values == row.asDict()
 
 
 def test_command_line(spark, tiny_dir, tmp_path, capsys):
