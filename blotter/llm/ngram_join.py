@@ -33,6 +33,7 @@ from blotter.llm.words import hashed_ngrams, hashed_words, mix
 #: N-grams that one in-memory block holds at most, unless one document has more.
 BLOCK_NGRAMS = 1_000_000
 _BANDS = 16
+_MARKS = 1 << 25
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,12 +83,30 @@ def _profiles(docs: DataFrame, n: int, share: float) -> DataFrame:
     return map_arrow(docs, profile, "doc_id long, n_shingles long, digest_1 long, digest_2 long, probe array<long>")
 
 
-def _shingled(docs: DataFrame, n: int) -> DataFrame:
-    def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _shingled(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+    """N-gram sets of the chosen documents, with their number of copies.
+
+    A bitmap of fixed size has a bit for the id hash of every chosen document.
+    Texts whose bit is clear go no further, so only n-gram sets are shuffled.
+    The join then drops those that share a bit by chance.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS))
+    bits = chosen.select(mark.alias("mark")).select((F.col("mark") / 64).cast("long").alias("word"), F.expr("shiftleft(1L, cast(mark % 64 as int))").alias("bit"))
+    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(_MARKS // 64, np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def sets(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        marks = batch["mark"].to_numpy().astype(np.uint64)
+        batch = batch.filter(pa.array((shared.value[marks >> np.uint64(6)] >> (marks & np.uint64(63)) & np.uint64(1)).astype(bool)))
+        if not batch.num_rows:
+            return None
         grams, at = ngram_sets(batch["text"], n)
-        return pa.record_batch({"doc_id": batch["doc_id"], "copies": batch["copies"], "n": pa.array(np.diff(at)), "grams": _long_lists(grams, at)})
+        return pa.record_batch({"doc_id": batch["doc_id"], "n": pa.array(np.diff(at)), "grams": _long_lists(grams, at)})
 
-    return map_arrow(docs, sets, "doc_id long, copies long, n long, grams array<long>")
+    found = map_arrow(docs.where("doc_id is not null").withColumn("mark", mark), sets, "doc_id long, n long, grams array<long>")
+    return found.join(chosen, "doc_id").dropDuplicates(["doc_id"])
 
 
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -211,7 +230,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     classes = staged(
         profiles.where("n_shingles > 0").groupBy("digest_1", "digest_2", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "ngram-classes")
     open_ = classes.withColumnRenamed("first", "doc_id").join(alone, "doc_id", "left").where(F.coalesce("n_alone", F.lit(0)) <= allowed)
-    sets = staged(_shingled(docs.join(open_.select("doc_id", "copies"), "doc_id").dropDuplicates(["doc_id"]), words), "ngram-sets")
+    sets = staged(_shingled(docs, staged(open_.select("doc_id", "copies"), "ngram-open"), words), "ngram-sets")
 
     def join(batch: pa.Table) -> pa.Table:
         batch = batch.combine_chunks()

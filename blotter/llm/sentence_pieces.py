@@ -27,6 +27,7 @@ from blotter.llm.staging import keyed, map_arrow
 
 #: Distinct words that a task remembers; when there are more, it starts afresh.
 MEMORY = 1_200_000
+_BATCH = 10_000  # words encoded at a time, as encodings are large
 _MARK = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
 _UNIGRAM, _BPE = 1, 2
@@ -88,9 +89,13 @@ class PieceEncoder:
         new = list(words.difference(self.known))
         if len(new) + len(self.known) > MEMORY:
             self.known, self.differing, new = {}, set(), list(words)
+        for low in range(0, len(new), _BATCH):
+            self._learn_batch(new[low:low + _BATCH])
+
+    def _learn_batch(self, new: list[str]) -> None:
         bare = [word[1:] for word in new] if self.by_words else new
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([word.replace(" ", _MARK) for word in new] if self.by_words else new, add_special_tokens=False)]
-        decoded = self.judge.decode(encoded) if new else []
+        decoded = self.judge.decode(encoded)
         for word, text, ids, judged, back in zip(new, bare, encoded, self.judge.encode(bare, num_threads=1), decoded):
             self.known[word] = np.array(ids, "<u4").tobytes()
             # A lone blank at a text's end is a marker, which no text of its own gives.

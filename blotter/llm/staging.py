@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.session import scratch_path
 
 #: Text that a function gets at a time; its arrays take about ten times as much memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

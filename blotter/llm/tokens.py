@@ -20,6 +20,7 @@ from blotter.llm.words import utf8_buffer, words_of
 #: Words that a task remembers; when there are more, it starts afresh.
 MEMORY = 2_000_000
 _LEADING = 20
+_BATCH = 10_000
 #: Lower-case letters that normalisation leaves alone, then marks that are split off.
 _SIMPLE = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?)]*)")
 
@@ -69,6 +70,10 @@ class WordEncoder:
         return at
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; encodings are large, so few exist at a time."""
+        return [ids for low in range(0, len(words), _BATCH) for ids in self._encode_batch(words[low:low + _BATCH])]
+
+    def _encode_batch(self, words: list[str]) -> list[list[int]]:
         simple = [_SIMPLE.fullmatch(w.lower() if self.folds_case else w) if self.has_plain else None for w in words]
         rest = iter(self.tokenizer.encode_batch_fast([w for w, m in zip(words, simple) if not m], add_special_tokens=False))
         stems = iter(self.plain.encode_batch_fast([m[1] for m in simple if m], add_special_tokens=False))
