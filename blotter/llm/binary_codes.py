@@ -75,11 +75,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
-def _compare(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, keys: np.ndarray, units: np.ndarray, table: int, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of one entry: the linked vectors, the smallest id each reaches, and its links that no earlier table has."""
+def _compare(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, keys: np.ndarray, units: np.ndarray, table: int, across: bool, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of one entry: the linked vectors, the smallest id each reaches, and its links that no earlier table has.
+
+    With ``across``, only pairs of vectors from different blocks are compared.
+    """
     linked = units @ units.T >= cosine
     np.fill_diagonal(linked, False)
-    if (block != block[0]).any():
+    if across:
         linked &= block[:, None] != block[None, :]
     some = np.flatnonzero(linked.any(1))
     if not len(some):
@@ -151,7 +154,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
             ends = np.append(change, len(table))
             ids, copies, block = (batch[c].to_numpy() for c in ("vec_id", "copies", "block"))
             keys, units = batch["keys"].flatten().to_numpy().reshape(len(ids), -1), _matrix(batch["unit"], width)
-            made = [_compare(ids[a:b], copies[a:b], block[a:b], keys[a:b], units[a:b], int(table[a]), cosine) for a, b in zip(starts, ends) if b - a > 1]
+            made = [_compare(ids[a:b], copies[a:b], block[a:b], keys[a:b], units[a:b], int(table[a]), low[a] != high[a], cosine) for a, b in zip(starts, ends) if b - a > 1]
             if made:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*made)], names=["vec_id", "reached", "links"])
 

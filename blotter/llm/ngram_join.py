@@ -144,15 +144,14 @@ def _linked(overlap: np.ndarray, size: int, sizes: np.ndarray, percent: int) ->
     return 100 * overlap >= percent * (size + sizes - overlap)
 
 
-def join_block(doc_id: np.ndarray, copies: np.ndarray, block: np.ndarray, grams: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def join_block(doc_id: np.ndarray, copies: np.ndarray, block: np.ndarray, grams: np.ndarray, at: np.ndarray, across: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Join documents in memory: the smallest id that each reaches, and its number of linked documents.
 
-    Where ``block`` has two values, only pairs across them are compared.
+    With ``across``, only pairs of documents from different blocks are compared.
     """
     sizes = np.diff(at)
     order = np.lexsort((doc_id, sizes))
     doc_id, copies, block, count = doc_id[order], copies[order], block[order], len(order)
-    across = len(np.unique(block)) > 1
     values, inverse, documents = np.unique(grams, return_inverse=True, return_counts=True)
     rarity = np.empty(len(values), np.int64)
     rarity[np.argsort(documents, kind="stable")] = np.arange(len(values))
@@ -237,7 +236,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         grams = batch["grams"].combine_chunks()
         grams = grams.chunk(0) if isinstance(grams, pa.ChunkedArray) else grams
         column = lambda name: batch[name].to_numpy()
-        reached, links = join_block(column("doc_id"), column("copies"), column("block"), grams.flatten().to_numpy(), np.concatenate(([0], np.cumsum(grams.value_lengths().to_numpy()))), percent)
+        reached, links = join_block(column("doc_id"), column("copies"), column("block"), grams.flatten().to_numpy(), np.concatenate(([0], np.cumsum(grams.value_lengths().to_numpy()))), column("low")[0] != column("high")[0], percent)
         return pa.table({"doc_id": batch["doc_id"], "reached": reached, "links": links})
 
     joined = staged(_dealt(sets, _candidate_groups(sets, percent)).groupBy("task", "low", "high").applyInArrow(join, "doc_id long, reached long, links long"), "ngram-links")
