@@ -33,6 +33,8 @@ ARC_FIELDS = {
 }
 #: Smaller payloads are stored again, since a reference to them saves nothing.
 LEAST_SHARED_PAYLOAD = 100
+#: Tasks that archives are dealt out to; with more archives, each task takes several in turn.
+MOST_TASKS = 10_000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -127,10 +129,15 @@ def _rows(batches: Iterator[pa.RecordBatch], read, schema: pa.Schema) -> Iterato
                     yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def _dealt(archives: DataFrame, count: int) -> DataFrame:
+    """One archive a task. Without a number, Spark would merge the tasks, as it sees paths and not what they name."""
+    return archives.repartition(min(max(1, count), MOST_TASKS))
+
+
 def _map_archives(archives: DataFrame, read, columns: dict[str, pa.DataType]) -> DataFrame:
     names = {pa.string(): "string", pa.int64(): "long"}
     schema = pa.schema(list(columns.items()))
-    return archives.repartition("path").mapInArrow(lambda batches: _rows(batches, read, schema), ", ".join(f"{k} {names[v]}" for k, v in columns.items()))
+    return _dealt(archives, archives.count()).mapInArrow(lambda batches: _rows(batches, read, schema), ", ".join(f"{k} {names[v]}" for k, v in columns.items()))
 
 
 def arc_index(archives: DataFrame, key_header: str | None = None) -> DataFrame:
@@ -177,7 +184,7 @@ def convert_archives(archives: DataFrame, folder: str, key_header: str | None =
                 yield pa.record_batch({"path": [target]})
 
     files = archives.select("path").join(by_file, "path", "left")
-    return staged(files.repartition("path").mapInArrow(convert, "path string"), "warc-files")
+    return staged(_dealt(files, archives.count()).mapInArrow(convert, "path string"), "warc-files")
 
 
 def warc_records(archives: DataFrame, key_header: str | None = None) -> DataFrame:
