@@ -25,12 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.staging import keyed, map_arrow, whole_runs
+from blotter.llm.staging import keyed, map_arrow, text_hash, whole_runs
 from blotter.llm.words import hashed_ngrams, hashed_words, mix
 
 _ANCHOR_WORDS = 8
 _HASH_BYTES = 6  # of a window; its anchor tells apart what these leave equal
-_SEGMENT = "anchor long, doc_id long, start int, n_words int, windows binary"
+_SEGMENT = "anchor long, doc_id long, text_hash int, start int, n_words int, windows binary"
 #: n_words of a row that still has to be looked up, and of one whose repeats are known.
 _OPEN, _KNOWN = 0, -1
 
@@ -72,7 +72,7 @@ def _segments(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     again = times[kind] > 1
     once = np.zeros(len(first), bool)
     once[np.unique(kind, return_index=True)[1]] = True
-    doc_id = batch["doc_id"].to_numpy()[document[first]]
+    doc_id, text = (batch[c].to_numpy()[document[first]] for c in ("doc_id", "text_hash"))
     start = (first - begin[document[first]]).astype(np.int32)
     sent = np.flatnonzero(once)
     lengths = (ends - first)[sent]
@@ -83,18 +83,19 @@ def _segments(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     rows = pa.record_batch([
         pa.array(np.concatenate([anchors[first[sent]], mix(content[known] + doc_id[known].view(np.uint64))]).view(np.int64)),
         pa.array(np.concatenate([doc_id[sent], doc_id[known]])),
+        pa.array(np.concatenate([text[sent], text[known]])),
         pa.array(np.concatenate([start[sent], start[known]])),
         pa.array(np.concatenate([np.where(again[sent], _KNOWN, _OPEN), (ends - first)[known] + window - 1]).astype(np.int32)),
         _binary(packed, np.concatenate([offsets, np.full(len(known), offsets[-1])]) * _HASH_BYTES),
-    ], names=["anchor", "doc_id", "start", "n_words", "windows"])
+    ], names=["anchor", "doc_id", "text_hash", "start", "n_words", "windows"])
     return rows
 
 
 def _factors(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Parse the segments of some anchors against all of them as the reference."""
-    anchor, doc_id, start, n_words = (batch[c].to_numpy() for c in ("anchor", "doc_id", "start", "n_words"))
+    anchor, doc_id, text, start, n_words = (batch[c].to_numpy() for c in ("anchor", "doc_id", "text_hash", "start", "n_words"))
     settled = n_words > 0
-    out_doc, out_start, out_words = [doc_id[settled]], [start[settled]], [n_words[settled]]
+    out_doc, out_text, out_start, out_words = [doc_id[settled]], [text[settled]], [start[settled]], [n_words[settled]]
     look = np.flatnonzero(~settled)
     if len(look):
         column = batch["windows"].take(pa.array(look))
@@ -122,27 +123,28 @@ def _factors(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
         stops = np.flatnonzero(found & open_ & ~np.append(goes_on[1:], False))
         owner = segment[begins]
         out_doc.append(doc_id[look][owner])
+        out_text.append(text[look][owner])
         out_start.append((start[look][owner] + begins - offsets[owner]).astype(np.int32))
         out_words.append((stops - begins + window).astype(np.int32))
-    return pa.record_batch([pa.array(np.concatenate(x)) for x in (out_doc, out_start, out_words)], names=["doc_id", "start", "n_words"])
+    return pa.record_batch([pa.array(np.concatenate(x)) for x in (out_doc, out_text, out_start, out_words)], names=["doc_id", "text_hash", "start", "n_words"])
 
 
 def repeated_factors(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Factors of at least ``window`` words that also stand elsewhere in the corpus.
 
-    Returns doc_id, start (the first word's number in its document, from 0) and
-    n_words, for every factor. Elsewhere may be the same document, overlapping
+    Returns doc_id, text_hash (which tells apart texts that share an id), start
+    (the first word's number in its document, from 0) and n_words, for every factor. Elsewhere may be the same document, overlapping
     places included; documents without an id are not read. Together the factors of a document cover exactly the words
     of its repeated windows; factors may overlap. Null and short texts have none.
     """
-    texts = keyed(docs, id_column, text_column).where("doc_id is not null")
+    texts = keyed(docs, id_column, text_column).where("doc_id is not null").withColumn("text_hash", text_hash("text"))
     segments = map_arrow(texts, lambda batch: _segments(batch, window), _SEGMENT)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, ["anchor"]):
             yield _factors(batch, window)
 
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(parse, "doc_id long, start int, n_words int")
+    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(parse, "doc_id long, text_hash int, start int, n_words int")
 
 
 def _covered(factors: list[dict] | None, n_words: int) -> np.ndarray:
@@ -176,7 +178,8 @@ def without_repeats(docs: DataFrame, factors: DataFrame, id_column: str = "doc_i
     (the words left, joined by one blank; empty where none is left or the text
     is null) and kept_sha256 (of that text in UTF-8, lower-case hex).
     """
-    spans = factors.groupBy(F.col("doc_id").alias("factors of")).agg(F.collect_list(F.struct("start", "n_words")).alias("word factors"))
-    found = docs.join(spans, F.col(f"`{id_column}`") == F.col("`factors of`"), "left")
+    spans = factors.groupBy(F.col("doc_id").alias("factors of"), F.col("text_hash").alias("factors in")).agg(F.collect_list(F.struct("start", "n_words")).alias("word factors"))
+    hashed = docs.withColumn("hash of text", text_hash(text_column))
+    found = hashed.join(spans, (F.col(f"`{id_column}`") == F.col("`factors of`")) & (F.col("`hash of text`") == F.col("`factors in`")), "left")
     left_over = F.arrow_udf(_left_over, "n_words long, n_removed long, kept_text string, kept_sha256 string")
-    return found.withColumn(into, left_over(F.col(f"`{text_column}`"), F.col("`word factors`"))).drop("factors of", "word factors")
+    return found.withColumn(into, left_over(F.col(f"`{text_column}`"), F.col("`word factors`"))).drop("factors of", "factors in", "hash of text", "word factors")

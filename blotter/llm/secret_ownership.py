@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.llm.staging import staged
+from blotter.llm.staging import staged, text_hash
 
 
 class Kind(NamedTuple):
@@ -55,56 +55,60 @@ def _matches(text: Column, rank: int, kind: Kind) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", repository: Column | None = None, owner: Column | None = None) -> DataFrame:
-    """One row per secret: doc_id, rank (of its kind in KINDS), kind, start, end, n_repositories, n_owners.
+    """One row per secret: doc_id, text_hash, rank (of its kind in KINDS), kind, start, end, n_repositories, n_owners.
 
     start and end count code points from 0, end exclusive. Matches of a kind
     are the leftmost ones that do not overlap. ``repository`` and ``owner``
     default to the document itself; null ones count as one more repository or
     owner. Null and empty texts hold no secrets, and documents without an id are
-    not read.
+    not read. text_hash tells apart different texts that share an id; a repeated
+    row adds no secrets.
     """
     text, own = F.col(f"`{text_column}`"), F.col(f"`{id_column}`")
     hints = "|".join(f"(?:{kind.hint})" for kind in KINDS)
     held = docs.where(own.isNotNull() & text.rlike(hints)).select(
-        own.alias("doc_id"),
+        own.alias("doc_id"), text_hash(text_column).alias("text_hash"),
         F.coalesce((own if repository is None else repository).cast("string"), F.lit("")).alias("repository"),
         F.coalesce((own if owner is None else owner).cast("string"), F.lit("")).alias("owner"),
         F.explode(F.array(*(_matches(text, rank, kind) for rank, kind in enumerate(KINDS)))).alias("matches"))
-    found = held.select("doc_id", "repository", "owner", F.posexplode("matches").alias("place", "match")).select("doc_id", "repository", "owner", "place", "match.*").where("length is not null")
-    before = Window.partitionBy("doc_id", "rank").orderBy("place")
+    document = ["doc_id", "text_hash", "repository", "owner"]
+    found = held.select(*document, F.posexplode("matches").alias("place", "match")).select(*document, "place", "match.*").where("length is not null").distinct()
+    before = Window.partitionBy(*document, "rank").orderBy("place")
     least = F.element_at(F.array(*(F.lit(kind.least) for kind in KINDS)), F.col("rank") + 1)
     spans = staged(
         found.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before))
         .where(F.length("value") >= least)
-        .select("doc_id", "repository", "owner", "rank", (F.col("end") - F.col("length")).alias("start"), "end", F.sha2("value", 256).alias("value")),
+        .select(*document, "rank", (F.col("end") - F.col("length")).alias("start"), "end", F.sha2("value", 256).alias("value")),
         "secret-spans")
     counts = (
         spans.select("value", "owner", "repository").distinct()
         .groupBy("value", "owner").agg(F.count("*").alias("n"))
         .groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners")))
     opaque = len(KINDS) - 1
-    inside = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"))
+    inside = by_start.rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max(F.when(F.col("rank") < opaque, F.col("end"))).over(inside), F.lit(0)) > F.col("start")
-    holds = F.coalesce(F.min(F.when(F.col("rank") < opaque, F.col("start"))).over(Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(0, Window.unboundedFollowing)), F.col("end")) < F.col("end")
+    holds = F.coalesce(F.min(F.when(F.col("rank") < opaque, F.col("start"))).over(by_start.rowsBetween(0, Window.unboundedFollowing)), F.col("end")) < F.col("end")
     return (
-        spans.join(counts, "value")
+        spans.drop("repository", "owner").distinct().join(counts, "value")
         .withColumn("other", covered | holds)
         .where((F.col("rank") < opaque) | ((F.col("n_owners") == 1) & ~F.col("other")))
-        .select("doc_id", "rank", F.element_at(F.array(*(F.lit(kind.name) for kind in KINDS)), F.col("rank") + 1).alias("kind"), "start", "end", "n_repositories", "n_owners"))
+        .select("doc_id", "text_hash", "rank", F.element_at(F.array(*(F.lit(kind.name) for kind in KINDS)), F.col("rank") + 1).alias("kind"), "start", "end", "n_repositories", "n_owners"))
 
 
 def redact(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text", mark: str = "[secret]") -> DataFrame:
     """Put ``mark`` in place of the spans of each text; all columns and other texts stay as they are."""
-    held = staged(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("secret spans")), "secret-places").withColumnRenamed("doc_id", "secret doc")
+    places = spans.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("secret spans"))
+    held = staged(places, "secret-places").withColumnsRenamed({"doc_id": "secret doc", "text_hash": "secret text"})
     text, spot = F.col(f"`{text_column}`"), F.col("`secret spans`")
     state = lambda at, done: F.struct(at.cast("long").alias("at"), done.alias("done"))
     step = lambda so_far, span: F.when(span["start"] < so_far["at"], state(F.greatest(so_far["at"], span["end"]), so_far["done"])).otherwise(
         state(span["end"], F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"]), F.lit(mark))))
     cleaned = F.aggregate(spot, state(F.lit(0), F.lit("")), step, lambda end: F.concat(end["done"], F.substring(text, end["at"] + 1, F.length(text))))
-    return docs.join(held, docs[id_column] == F.col("`secret doc`"), "left").withColumn(text_column, F.when(spot.isNull(), text).otherwise(cleaned)).select(*(f"`{c}`" for c in docs.columns))
+    return docs.join(held, (F.col(f"`{id_column}`") == F.col("`secret doc`")) & (text_hash(text_column) == F.col("`secret text`")), "left").withColumn(text_column, F.when(spot.isNull(), text).otherwise(cleaned)).select(*(f"`{c}`" for c in docs.columns))
 
 
-def secret_summary(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def secret_summary(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: numbers of secrets by kind, of those with one owner, and their places as text.
 
     ``spans`` lists kind:start:end by start and then kind, joined by commas;
@@ -115,9 +119,9 @@ def secret_summary(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id")
     listed = lambda keep: F.concat_ws(",", F.transform(F.array_sort(F.collect_list(F.when(keep, F.struct("start", "rank", place.alias("place"))))), lambda x: x["place"]))
     base = F.col("rank") < len(KINDS) - 1
     count = lambda name: F.count_if(F.col("kind") == name).alias(f"n_{name}")
-    held = spans.groupBy("doc_id").agg(
+    held = spans.groupBy("doc_id", "text_hash").agg(
         *(count(kind.name) for kind in KINDS), F.count_if(F.col("n_owners") == 1).alias("n_one_owner"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.lit(True)).alias("spans"))
     numbers = [*(f"n_{kind.name}" for kind in KINDS), "n_one_owner"]
-    return docs.select(F.col(f"`{id_column}`").alias("doc_id")).join(held, "doc_id", "left").select(
+    return docs.select(F.col(f"`{id_column}`").alias("doc_id"), text_hash(text_column).alias("text_hash")).join(held, ["doc_id", "text_hash"], "left").select(
         "doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in numbers),
         F.coalesce("base_sha256", F.sha2(F.lit(""), 256)).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.session import scratch_path
@@ -81,6 +81,11 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
     return df.mapInArrow(run, schema)
 
 
+def text_hash(text_column: str) -> Column:
+    """Tells apart the texts of rows that share an id; places in a text are only right for that text."""
+    return F.hash(F.col(f"`{text_column}`"))
+
+
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The id and text columns under fixed names, whatever else the table holds."""
     return docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))

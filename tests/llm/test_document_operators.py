@@ -160,6 +160,20 @@ def test_languages_are_told_apart_on_texts_not_learnt_from(spark):
     assert got[900] == got[901] == got[902] == ("und", 0.0)
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    one, other = f"{passage} secret=abcdefgh12", "token: zyxwvuts99"  # credentials made up for the test
+    docs = spark.createDataFrame([(1, one), (1, one), (1, other), (2, f"new {passage}"), (3, None)], "doc_id long, text string")
+    cut = relative_parse.without_repeats(docs, relative_parse.repeated_factors(docs)).select("doc_id", "left_over.n_words", "left_over.n_removed")
+    assert sorted(map(tuple, cut.collect())) == [(1, 2, 0), (1, 41, 41), (1, 41, 41), (2, 41, 40), (3, 0, 0)]
+    spans = secret_ownership.find_secrets(docs)
+    at = len(passage) + 1
+    listed = [f"assign:{at}:{at + 17}", f"assign:{at}:{at + 17}", "assign:0:17", "", ""]
+    assert sorted(r.spans for r in secret_ownership.secret_summary(docs, spans).collect()) == sorted(listed)
+    masked = [(1, "[secret]"), (1, f"{passage} [secret]"), (1, f"{passage} [secret]"), (2, f"new {passage}")]
+    assert sorted(map(tuple, secret_ownership.redact(docs, spans).where("text is not null").collect())) == masked
+
+
 def test_empty_tables_give_empty_results(no_documents, tmp_path):
     docs = no_documents
     spans = secret_ownership.find_secrets(docs)
