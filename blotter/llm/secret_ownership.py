@@ -54,7 +54,7 @@ def _matches(text: Column, rank: int, kind: Kind) -> Column:
         lambda m: F.struct(F.lit(rank).alias("rank"), m["gap"].alias("gap"), F.length(m["match"]).alias("length"), m["value"].alias("value")))
 
 
-def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", repository: Column | None = None, owner: Column | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", repository: Column | None = None, owner: Column | None = None, public: int = 2, copies_once: bool = False) -> DataFrame:
     """One row per secret: doc_id, text_hash, rank (of its kind in KINDS), kind, start, end, n_repositories, n_owners.
 
     start and end count code points from 0, end exclusive. Matches of a kind
@@ -62,7 +62,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     default to the document itself; null ones count as one more repository or
     owner. Null and empty texts hold no secrets, and documents without an id are
     not read. text_hash tells apart different texts that share an id; a repeated
-    row adds no secrets.
+    row adds no secrets. An opaque string that ``public`` owners or more hold is
+    no secret. With ``copies_once``, all copies of one text count as one
+    repository of one owner.
     """
     text, own = F.col(f"`{text_column}`"), F.col(f"`{id_column}`")
     hints = "|".join(f"(?:{kind.hint})" for kind in KINDS)
@@ -80,8 +82,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .where(F.length("value") >= least)
         .select(*document, "rank", (F.col("end") - F.col("length")).alias("start"), "end", F.sha2("value", 256).alias("value")),
         "secret-spans")
+    holders = spans.groupBy("value", "text_hash").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository")) if copies_once else spans
     counts = (
-        spans.select("value", "owner", "repository").distinct()
+        holders.select("value", "owner", "repository").distinct()
         .groupBy("value", "owner").agg(F.count("*").alias("n"))
         .groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners")))
     opaque = len(KINDS) - 1
@@ -92,7 +95,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return (
         spans.drop("repository", "owner").distinct().join(counts, "value")
         .withColumn("other", covered | holds)
-        .where((F.col("rank") < opaque) | ((F.col("n_owners") == 1) & ~F.col("other")))
+        .where((F.col("rank") < opaque) | ((F.col("n_owners") < public) & ~F.col("other")))
         .select("doc_id", "text_hash", "rank", F.element_at(F.array(*(F.lit(kind.name) for kind in KINDS)), F.col("rank") + 1).alias("kind"), "start", "end", "n_repositories", "n_owners"))
 
 
