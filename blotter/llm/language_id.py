@@ -26,6 +26,10 @@ UNDETERMINED = "und"
 _PAIR = 1 << 24  # codes of two-byte n-grams follow those of three bytes
 _CODES = _PAIR + (1 << 16)
 _ROWS = 256
+#: Lengths in characters from which a least score holds; texts from the last one on are judged by whole texts.
+_LENGTHS = (16, 32, 64, 128, 256)
+#: Share of ordinary texts that may score too low. Beginnings, which stand in for short texts, hold more headings and keys than those.
+_LOST, _LOST_SHORT = 0.001, 0.005
 
 
 class LanguageModel(NamedTuple):
@@ -163,3 +167,35 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 
     text = F.col(f"`{text_column}`")
     return docs.withColumn(into, F.arrow_udf(judge, "lang_pred string, score double")(text, _readable(text)))
+
+
+def least_scores(docs: DataFrame, model: LanguageModel, held_out: Column, text_column: str = "text", language_column: str = "lang", per_language: int = 1500) -> list[float]:
+    """Scores that texts in the learned languages reach, one for each length in _LENGTHS.
+
+    They come from about ``per_language`` labelled texts of each language that
+    ``held_out`` selects and the model has not seen. Short texts score lower and
+    are rare, so the beginnings of others stand in for them. The language with
+    the lowest scores decides. Without such texts every score is enough.
+    """
+    text = F.col(f"`{text_column}`")
+    labelled = docs.where(held_out & _readable(text)).select(text.alias("text"), F.col(f"`{language_column}`").alias("lang")).where("lang is not null")
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    some = labelled.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("text"), F.col("n")) < per_language)
+    whole = F.when(F.length("text") >= _LENGTHS[-1], F.struct(F.lit(len(_LENGTHS) - 1).alias("at"), F.col("text").alias("text")))
+    short = [F.when(F.length("text") >= n, F.struct(F.lit(i).alias("at"), F.substring("text", 1, n).alias("text"))) for i, n in enumerate(_LENGTHS[:-1])]
+    parts = some.select("lang", F.explode(F.array_compact(F.array(whole, *short))).alias("part")).select("lang", "part.*")
+    scored = with_language(parts, model).where(F.col("language.lang_pred") != UNDETERMINED)
+    lows = scored.groupBy("lang", "at").agg(F.percentile("language.score", F.array(F.lit(_LOST), F.lit(_LOST_SHORT))).alias("low")).collect()
+    least = []
+    for i in range(len(_LENGTHS)):
+        found = [row["low"][i < len(_LENGTHS) - 1] for row in lows if row["at"] == i]
+        least.append(min(found) if found else least[-1] if least else 0.0)
+    return least
+
+
+def is_known(text: Column, language: Column, least: list[float]) -> Column:
+    """Whether what with_language found for a text scores as high as texts of its length in a learned language do."""
+    needed = F.lit(least[0])
+    for length, score in zip(_LENGTHS[1:], least[1:]):
+        needed = F.when(F.length(text) >= length, score).otherwise(needed)
+    return (language["lang_pred"] != UNDETERMINED) & (language["score"] >= needed)
