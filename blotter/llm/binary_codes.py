@@ -5,9 +5,9 @@ which the signs of the coordinates are close to the coordinates themselves and
 evenly split, so that each sign is an informative bit. Runs of bits key
 multi-index Hamming tables: vectors at a small angle differ in few bits and
 agree wholly in some run. Vectors that share a table entry are compared by
-their original values. Several rotations give as many tables as the wanted
-recall needs; the number of bits per key follows the number of vectors, which
-keeps entries small at any size.
+their original values. Rotations are added until built pairs, just as near as
+the threshold asks, meet as often as the wanted recall needs; the number of bits
+per key follows the number of vectors, which keeps entries small at any size.
 
 Equal vectors fold into one before all this. A large entry is dealt out as
 pairs of blocks. A pair that meets in several tables counts in the first one,
@@ -32,39 +32,66 @@ from blotter.llm.staging import staged, whole_runs
 SAMPLE_VALUES = 2_000_000
 BLOCK = 2048
 _CODE_BITS = 64
+#: Vectors per table entry, as a power of two, if all are spread evenly. Larger entries need fewer tables.
+_ENTRY_BITS = 6
+_BUILT_PAIRS = 4000
 
 
 class Codes(NamedTuple):
-    """``keys`` maps a centred vector to bits, ``bits`` of which make a key."""
+    """Each rotation, with the centre it turns about, maps a vector to bits, ``bits`` of which make a key."""
 
-    centre: np.ndarray
-    rotations: list[np.ndarray]
+    rotations: list[tuple[np.ndarray, np.ndarray]]
     bits: int
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """One number per vector and table."""
         found = []
-        for rotation in self.rotations:
-            signs = (units - self.centre) @ rotation > 0
+        for centre, rotation in self.rotations:
+            signs = (units - centre) @ rotation > 0
             for low in range(0, signs.shape[1] - self.bits + 1, self.bits):
                 found.append(signs[:, low:low + self.bits] @ (1 << np.arange(self.bits)))
         return np.stack(found, 1).astype(np.int32)
 
 
-def learn_codes(sample: np.ndarray, bits: int, tables: int, rounds: int = 30) -> Codes:
-    """Iterative quantisation from several random starts, enough for ``tables`` keys of ``bits`` bits."""
-    centre = sample.mean(0)
-    _, axes = np.linalg.eigh(np.cov((sample - centre).T) if len(sample) > 1 else np.eye(sample.shape[1]))
+def built_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample and partners at exactly this cosine: by turns in any direction and towards another vector."""
+    random = np.random.default_rng(11)
+    left, other = sample[random.integers(len(sample), size=(2, _BUILT_PAIRS))]
+    other[::2] = random.standard_normal(other[::2].shape)
+    other -= (other * left).sum(1, keepdims=True) * left
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
+    return left, cosine * left + math.sqrt(1 - cosine * cosine) * other
+
+
+def learn_codes(sample: np.ndarray, bits: int, cosine: float, recall: float, rounds: int = 30) -> Codes:
+    """Iterative quantisation from random starts, until a share ``recall`` of built pairs agrees in some key.
+
+    Vectors on either side of the centre differ in all bits however near they
+    are. If the learned rotations therefore fall short, random ones about the
+    origin follow, which a pair's cosine alone decides.
+    """
+    centre, width = sample.mean(0), sample.shape[1]
+    _, axes = np.linalg.eigh(np.cov((sample - centre).T).reshape(width, width) if len(sample) > 1 else np.eye(width))
     axes = axes[:, ::-1][:, :_CODE_BITS]
     bits = min(bits, axes.shape[1])
-    flat, rotations, random = (sample - centre) @ axes, [], np.random.default_rng(7)
-    for _ in range(-(-tables // (axes.shape[1] // bits))):
-        rotation = np.linalg.qr(random.standard_normal((axes.shape[1], axes.shape[1])))[0]
-        for _ in range(rounds):
-            left, _, right = np.linalg.svd(flat.T @ np.where(flat @ rotation > 0, 1.0, -1.0))
-            rotation = left @ right
-        rotations.append(axes @ rotation)
-    return Codes(centre, rotations, bits)
+    flat, codes, random = (sample - centre) @ axes, Codes([], bits), np.random.default_rng(7)
+    agree = min(1 - 1e-9, (1 - math.acos(cosine) / math.pi) ** bits)
+    learned = math.ceil(math.log(1 - recall) / math.log(1 - agree) / (axes.shape[1] // bits))
+    left, right = built_pairs(sample, cosine)
+    met = np.zeros(len(left), bool)
+    while min(met[::2].mean(), met[1::2].mean()) < recall:
+        if len(codes.rotations) < learned:
+            rotation = np.linalg.qr(random.standard_normal((axes.shape[1], axes.shape[1])))[0]
+            for _ in range(rounds):
+                a, _, b = np.linalg.svd(flat.T @ np.where(flat @ rotation > 0, 1.0, -1.0))
+                rotation = a @ b
+            new = (centre, axes @ rotation)
+        else:
+            new = (np.zeros(width), np.linalg.qr(random.standard_normal((width, axes.shape[1])))[0])
+        codes.rotations.append(new)
+        one = Codes([new], bits)
+        met |= (one.keys(left) == one.keys(right)).any(1)
+    return codes
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -100,13 +127,12 @@ def _compare(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, keys: np.nd
         reached = lower
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding", likely: float = 0.97, recall: float = 0.99) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding", recall: float = 0.99) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
     Vectors link if their cosine in double precision is ``cosine`` or more; no
-    other pair is ever linked. There are enough tables to meet a pair of cosine
-    ``likely`` with probability ``recall``; pairs nearer to the threshold are
-    missed more often. n_links is the number of other vectors linked directly,
+    other pair is ever linked. There are enough tables to meet a pair right at the
+    threshold with probability ``recall``, and nearer pairs more often. n_links is the number of other vectors linked directly,
     component_id the smallest id that links reach, and kept marks the vector
     with that id. Null, empty and zero vectors and those with null or
     non-finite components link with nothing; a shorter vector counts as filled
@@ -121,11 +147,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda a, x: a + x * x))
     units = scaled.select(F.col("first").alias("vec_id"), "copies", F.transform("scaled", lambda x: x / norm).alias("unit"))
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    bits = min(24, max(8, math.ceil(math.log2(max(2, count)))))
-    agree = (1 - math.acos(likely) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - agree))
+    bits = min(24, max(8, math.ceil(math.log2(max(2, count))) - _ENTRY_BITS))
     sample = units.orderBy(F.xxhash64("vec_id")).limit(max(100, SAMPLE_VALUES // (width or 1))).select("unit").toArrow()["unit"].combine_chunks()
-    codes = learn_codes(_matrix(sample, width), bits, tables) if count else Codes(np.zeros(1), [np.zeros((1, 1))], 1)
+    codes = learn_codes(_matrix(sample, width), bits, cosine, recall) if count else Codes([(np.zeros(1), np.zeros((1, 1)))], 1)
     width = width or 1
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

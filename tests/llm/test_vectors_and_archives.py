@@ -39,6 +39,22 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert binary_codes.near_vectors(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("shift", [0.0, 1.0])
+def test_pairs_near_the_threshold_are_found(spark, shift):
+    random = np.random.default_rng(5)
+    left = random.standard_normal((4000, 48)) + shift
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    side = random.standard_normal(left.shape)
+    side -= (side * left).sum(1, keepdims=True) * left
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = np.linspace(0.9001, 0.95, len(left))[:, None]
+    vectors = np.concatenate([left, cosine * left + np.sqrt(1 - cosine ** 2) * side])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id for r in binary_codes.near_vectors(table).where("n_links > 0").collect()}
+    lowest = [i in found for i in range(1000)]  # cosines below 0.9126
+    assert len(found) >= 0.98 * len(vectors) and np.mean(lowest) >= 0.97, (len(found) / len(vectors), np.mean(lowest))
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     names = "URL IP-address Archive-date Content-type " + ("" if version == 1 else "Result-code Checksum Location Offset Filename ") + "Archive-length"
     opening = f"{version} 0 test\n{names}\n\n".encode()
