@@ -9,6 +9,8 @@ among its 8-word runs. Equal windows therefore meet in one block, neighbouring
 windows mostly stay together as one segment, and no two documents are compared
 as such. A factor ends where the reference, the segment or the match ends; the
 next window is then looked up by itself, so none that spans a boundary is lost.
+A block that would outgrow a task, as when many documents share a short run amid
+different words, is dealt out by whole windows instead.
 
 Segments that occur several times within one Arrow batch are settled there and
 leave as a single copy, so thousands of copies of a text reach the shuffle as a
@@ -30,6 +32,10 @@ from blotter.llm.words import hashed_ngrams, hashed_words, mix
 
 _ANCHOR_WORDS = 8
 _HASH_BYTES = 6  # of a window; its anchor tells apart what these leave equal
+#: Windows of one anchor that a task takes at most; each needs about 100 bytes there.
+ANCHOR_WINDOWS = 1_000_000
+#: One in so many documents is read to find the anchors with more.
+COUNTED = 16
 _SEGMENT = "anchor long, doc_id long, text_hash int, start int, n_words int, windows binary"
 #: n_words of a row that still has to be looked up, and of one whose repeats are known.
 _OPEN, _KNOWN = 0, -1
@@ -48,19 +54,25 @@ def _binary(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _segments(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
-    """Cut every text into runs of windows with one anchor; settle those that repeat here."""
+def _segments(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.RecordBatch | None:
+    """Cut every text into runs of windows with one anchor; settle those that repeat here.
+
+    Windows with one of the ``crowded`` anchors, a sorted array, stand alone and have their own hash as anchor.
+    """
     words, begin = hashed_words(batch["text"])
     if len(words) < window:
         return None
     short = min(_ANCHOR_WORDS, window)
     anchors = _running_minimum(hashed_ngrams(words, short), window - short + 1)
     hashes = hashed_ngrams(words, window)
+    alone = np.isin(anchors, crowded)
+    anchors = np.where(alone, mix(hashes), anchors)
     document = np.repeat(np.arange(len(begin) - 1), np.diff(begin))[:len(anchors)]
     position = np.arange(len(anchors))
     inside = position + window <= begin[document + 1]
     new = np.ones(len(anchors), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (document[1:] != document[:-1])
+    new |= alone
     first = np.flatnonzero(new & inside)
     if not len(first):
         return None
@@ -129,6 +141,14 @@ def _factors(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.concatenate(x)) for x in (out_doc, out_text, out_start, out_words)], names=["doc_id", "text_hash", "start", "n_words"])
 
 
+def _crowded_anchors(texts: DataFrame, window: int) -> np.ndarray:
+    """Anchors with more than ANCHOR_WINDOWS windows, by a count over one in COUNTED documents."""
+    some = texts.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(COUNTED)) == 0)
+    segments = map_arrow(some, lambda batch: _segments(batch, window, np.zeros(0, np.uint64)), _SEGMENT).where(F.col("n_words") <= 0)
+    sizes = segments.groupBy("anchor").agg((F.sum(F.length("windows")) / _HASH_BYTES).alias("n"))
+    return np.sort(sizes.where(F.col("n") > ANCHOR_WINDOWS / COUNTED).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
 def repeated_factors(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Factors of at least ``window`` words that also stand elsewhere in the corpus.
 
@@ -138,7 +158,8 @@ def repeated_factors(docs: DataFrame, window: int = 35, id_column: str = "doc_id
     of its repeated windows; factors may overlap. Null and short texts have none.
     """
     texts = keyed(docs, id_column, text_column).where("doc_id is not null").withColumn("text_hash", text_hash("text"))
-    segments = map_arrow(texts, lambda batch: _segments(batch, window), _SEGMENT)
+    crowded = _crowded_anchors(texts, window)
+    segments = map_arrow(texts, lambda batch: _segments(batch, window, crowded), _SEGMENT)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, ["anchor"]):

@@ -82,6 +82,27 @@ def test_repeated_passages_equal_a_count_of_all_windows(unique_documents):
     assert {"copies", "a b"} < set(cut.columns)
 
 
+def test_a_short_run_that_many_texts_share_does_not_fill_one_task(spark, monkeypatch):
+    common = prose(0, 8, ("the", "an"))
+    texts = [prose(2 * i + 1, 40, ("or", "st", "ing")) + common + prose(2 * i + 2, 40, ("re", "on", "ed")) for i in range(300)]
+    texts += [texts[0][10:70] + ["end"], texts[1][5:80]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    cut = lambda: by_id(relative_parse.without_repeats(docs, relative_parse.repeated_factors(docs)), "left_over.n_removed", "left_over.kept_sha256")
+    whole, largest = cut(), []
+    monkeypatch.setattr(relative_parse, "ANCHOR_WINDOWS", 100)
+    monkeypatch.setattr(relative_parse, "COUNTED", 1)
+    rows = docs.withColumn("text_hash", F.hash("text")).toArrow().combine_chunks().to_batches()[0]
+    crowded = relative_parse._crowded_anchors(docs.withColumn("text_hash", F.hash("text")), 35)
+    for anchors in (crowded[:0], crowded):
+        found = relative_parse._segments(rows, 35, anchors)
+        sizes = Counter()
+        for anchor, windows in zip(found["anchor"].to_pylist(), found["windows"].to_pylist()):
+            sizes[anchor] += len(windows) // 6
+        largest.append(max(sizes.values()))
+    assert len(crowded) and largest[0] > 300 and largest[1] <= 100
+    assert cut() == whole and sum(n > 0 for n, _ in whole.values()) == 4
+
+
 SECRETS = [None, "", "token: secret=abcdefghij", 'é😀 password="abcdefgh" x', "TOKEN = aaaaaaaa,api-key=q; ApiKey:zzzzzzzzz", "f" * 33 + " AKIA" + "Z" * 12 + " AKIAAKIA123456789",
            "password=short secret:\n12345678", "key k3yK3yk3yK3yk3yK3yk3y end", "key k3yK3yk3yK3yk3yK3yk3y end", "only 9nly9nly9nly9nly9nly9 here"]
 
