@@ -72,5 +72,5 @@ def training_order_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """SentencePiece ids of every document, by number and checksum, and the words that two libraries encode differently."""
-    return sentence_pieces.encoded_pieces(_documents(spark, folder), tokenizer_file(PIECE_MODEL), threads=False).drop("ids")
+    """SentencePiece ids of every document, by number and checksum, the words that two libraries encode differently, and whether decoding restores the text."""
+    return sentence_pieces.encoded_pieces(_documents(spark, folder), tokenizer_file(PIECE_MODEL)).drop("ids")

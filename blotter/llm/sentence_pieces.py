@@ -7,7 +7,7 @@ stand for unknown characters. No piece reaches across the start of a run of
 blanks, so texts are encoded word by word, each distinct word once and all new
 ones in one multithreaded batch. Every distinct word is also encoded by the
 SentencePiece library and decoded again; documents report how many of their
-words differ.
+words differ. Ids of whole texts are decoded by the tokenizer built here.
 """
 
 from __future__ import annotations
@@ -109,12 +109,18 @@ class PieceEncoder:
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         return ids, [sum(map(self.differing.__contains__, words)) if self.differing else 0 for words in split]
 
+    def decode(self, ids: list[bytes | None]) -> list[str | None]:
+        """Texts of little-endian 32-bit ids, in one multithreaded batch."""
+        texts = self.tokenizer.decode_batch([np.frombuffer(i or b"", "<u4").tolist() for i in ids], skip_special_tokens=False)
+        return [None if i is None else text for i, text in zip(ids, texts)]
+
 
 def encoded_pieces(docs: DataFrame, model: str, threads: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode every whole text: doc_id, n_pieces, ids (little-endian 32-bit), ids_crc32 and n_differing.
+    """Encode every whole text: doc_id, n_pieces, ids (little-endian 32-bit), ids_crc32, n_differing and restored.
 
     n_differing counts the words on which the SentencePiece library disagrees
-    or that do not decode to themselves. Null and empty texts have no pieces.
+    or that do not decode to themselves; restored tells whether decoding all ids
+    gives back the whole text. Null and empty texts have no pieces.
     ``model`` is a file that every executor can read.
     """
     held: list[PieceEncoder] = []
@@ -123,9 +129,24 @@ def encoded_pieces(docs: DataFrame, model: str, threads: bool = True, id_column:
         if not held:
             os.environ["TOKENIZERS_PARALLELISM"] = str(threads).lower()
             held.append(PieceEncoder(model))
-        ids, differing = held[0].encode(batch["text"].to_pylist())
+        texts = batch["text"].to_pylist()
+        ids, differing = held[0].encode(texts)
+        restored = [back == (text or "") for back, text in zip(held[0].decode(ids), texts)]
         return pa.record_batch({
             "doc_id": batch["doc_id"], "n_pieces": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary()),
-            "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()), "n_differing": pa.array(differing, pa.int64())})
+            "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()), "n_differing": pa.array(differing, pa.int64()), "restored": pa.array(restored, pa.bool_())})
+
+    return map_arrow(keyed(docs, id_column, text_column), encode, "doc_id long, n_pieces long, ids binary, ids_crc32 long, n_differing long, restored boolean")
+
+
+def decoded_pieces(encoded: DataFrame, model: str, threads: bool = True, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
+    """Turn ids, as encoded_pieces gives them, back into texts: doc_id and text; null ids give a null text."""
+    held: list[PieceEncoder] = []
+
+    def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if not held:
+            os.environ["TOKENIZERS_PARALLELISM"] = str(threads).lower()
+            held.append(PieceEncoder(model))
+        return pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(held[0].decode(batch["text"].to_pylist()), pa.string())})
 
-    return map_arrow(keyed(docs, id_column, text_column), encode, "doc_id long, n_pieces long, ids binary, ids_crc32 long, n_differing long")
+    return map_arrow(keyed(encoded, id_column, ids_column), decode, "doc_id long, text string")

@@ -163,6 +163,13 @@ def test_pieces_equal_those_of_the_sentencepiece_library(texts):
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [encoder.judge.encode(t or "") for t in cases] and not any(differing)
 
 
+def test_pieces_decode_to_the_whole_text(unique_documents):
+    encoded = sentence_pieces.encoded_pieces(unique_documents, PIECES)
+    want = {i: (text or "",) for i, (text,) in by_id(unique_documents, "text").items()}
+    assert by_id(sentence_pieces.decoded_pieces(encoded, PIECES), "text") == want
+    assert all(restored for restored, in by_id(encoded, "restored").values())
+
+
 def test_fingerprint_likeness_equals_shared_paragraphs(texts):
     left, right = [t if t is None else t.replace("on", "on. ") for t in texts], [t if t is None else t.replace("on", "on. ")[50:] for t in texts[3:] + texts[:3]]
     split = lambda t: Counter(p for p in (t or "").replace(". ", ".\n").split("\n") if p)
