@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.llm.staging import keyed, map_arrow, slices
+from blotter.llm.staging import keyed, map_arrow
 from blotter.llm.words import utf8_buffer
 
 UNDETERMINED = "und"
@@ -111,28 +111,6 @@ def fit_language_model(docs: DataFrame, trainable: Column, id_column: str = "doc
     return LanguageModel(languages, codes.astype(np.int32), (basis.T @ (root @ weights)).astype(np.float32))
 
 
-def _judged(texts: pa.Array, readable: pa.Array, model: LanguageModel, places: list[np.ndarray]) -> tuple[pa.Array, pa.Array]:
-    """The best language of each text and its score; ``places`` keeps the model's lookup table for later calls."""
-    languages, codes, weights = model
-    if not places:
-        table = np.full(_CODES, -1, np.int32)
-        table[codes] = np.arange(len(codes))
-        places.append(table)
-    scores = []
-    for low in range(0, len(texts), _ROWS):
-        matrix = _presence(texts.slice(low, _ROWS), places[0], len(codes))
-        scores.append((matrix @ weights) / np.sqrt(np.maximum(1, matrix.sum(1, keepdims=True))))
-    scores = np.concatenate(scores)
-    read = readable.to_numpy(zero_copy_only=False)
-    best = scores.argmax(1)
-    return (pa.array(np.where(read, np.array(languages, object)[best], UNDETERMINED), pa.string()),
-            pa.array(np.where(read, np.clip(scores.max(1), 0, 1), 0).astype(np.float64)))
-
-
-def _readable(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-
-
 def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Predict the language of every whole text: doc_id, lang_pred, score.
 
@@ -144,29 +122,28 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "do
     places: list[np.ndarray] = []
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, score = _judged(batch["text"], batch["readable"], shared.value, places)
-        return pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": found, "score": score})
+        languages, codes, weights = shared.value
+        if not places:
+            table = np.full(_CODES, -1, np.int32)
+            table[codes] = np.arange(len(codes))
+            places.append(table)
+        scores = []
+        for low in range(0, batch.num_rows, _ROWS):
+            matrix = _presence(batch["text"].slice(low, _ROWS), places[0], len(codes))
+            scores.append((matrix @ weights) / np.sqrt(np.maximum(1, matrix.sum(1, keepdims=True))))
+        scores = np.concatenate(scores)
+        read = batch["readable"].to_numpy(zero_copy_only=False)
+        best = scores.argmax(1)
+        return pa.record_batch({
+            "doc_id": batch["doc_id"],
+            "lang_pred": pa.array(np.where(read, np.array(languages, object)[best], UNDETERMINED), pa.string()),
+            "score": pa.array(np.where(read, np.clip(scores.max(1), 0, 1), 0).astype(np.float64))})
 
     texts = keyed(docs, id_column, text_column)
     if not model.languages:
         return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return map_arrow(texts.withColumn("readable", _readable(F.col("text"))), predict, "doc_id long, lang_pred string, score double")
-
-
-def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "text", into: str = "language") -> DataFrame:
-    """Add what predict_language finds to each row, as a struct ``into`` of lang_pred and score; ids are not needed."""
-    if not model.languages:
-        return docs.withColumn(into, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    places: list[np.ndarray] = []
-
-    def judge(texts: pa.Array, readable: pa.Array) -> pa.Array:
-        parts = [_judged(part["text"], part["readable"], shared.value, places) for part in slices(pa.record_batch({"text": texts, "readable": readable}))]
-        found, score = (pa.concat_arrays(column) for column in zip(*parts)) if parts else (pa.array([], pa.string()), pa.array([], pa.float64()))
-        return pa.StructArray.from_arrays([found, score], names=["lang_pred", "score"])
-
-    text = F.col(f"`{text_column}`")
-    return docs.withColumn(into, F.arrow_udf(judge, "lang_pred string, score double")(text, _readable(text)))
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return map_arrow(texts.withColumn("readable", readable), predict, "doc_id long, lang_pred string, score double")
 
 
 def least_scores(docs: DataFrame, model: LanguageModel, held_out: Column, text_column: str = "text", language_column: str = "lang", per_language: int = 1500) -> list[float]:
@@ -178,24 +155,26 @@ def least_scores(docs: DataFrame, model: LanguageModel, held_out: Column, text_c
     the lowest scores decides. Without such texts every score is enough.
     """
     text = F.col(f"`{text_column}`")
-    labelled = docs.where(held_out & _readable(text)).select(text.alias("text"), F.col(f"`{language_column}`").alias("lang")).where("lang is not null")
+    labelled = docs.where(held_out & text.rlike(r"\p{L}")).select(text.alias("text"), F.col(f"`{language_column}`").alias("lang")).where("lang is not null")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     some = labelled.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("text"), F.col("n")) < per_language)
     whole = F.when(F.length("text") >= _LENGTHS[-1], F.struct(F.lit(len(_LENGTHS) - 1).alias("at"), F.col("text").alias("text")))
     short = [F.when(F.length("text") >= n, F.struct(F.lit(i).alias("at"), F.substring("text", 1, n).alias("text"))) for i, n in enumerate(_LENGTHS[:-1])]
     parts = some.select("lang", F.explode(F.array_compact(F.array(whole, *short))).alias("part")).select("lang", "part.*")
-    scored = with_language(parts, model).where(F.col("language.lang_pred") != UNDETERMINED)
-    lows = scored.groupBy("lang", "at").agg(F.percentile("language.score", F.array(F.lit(_LOST), F.lit(_LOST_SHORT))).alias("low")).collect()
+    # In place of an id, each part carries its language and length through the prediction.
+    grouped = parts.select((F.pmod(F.xxhash64("lang"), F.lit(1 << 40)) * len(_LENGTHS) + F.col("at")).alias("doc_id"), "text")
+    scored = predict_language(grouped, model).where(F.col("lang_pred") != UNDETERMINED)
+    lows = scored.groupBy("doc_id").agg(F.percentile("score", F.array(F.lit(_LOST), F.lit(_LOST_SHORT))).alias("low")).collect()
     least = []
     for i in range(len(_LENGTHS)):
-        found = [row["low"][i < len(_LENGTHS) - 1] for row in lows if row["at"] == i]
+        found = [row["low"][i < len(_LENGTHS) - 1] for row in lows if row["doc_id"] % len(_LENGTHS) == i]
         least.append(min(found) if found else least[-1] if least else 0.0)
     return least
 
 
-def is_known(text: Column, language: Column, least: list[float]) -> Column:
-    """Whether what with_language found for a text scores as high as texts of its length in a learned language do."""
+def least_score(length: Column, least: list[float]) -> Column:
+    """The one of ``least_scores`` for a text of this length."""
     needed = F.lit(least[0])
-    for length, score in zip(_LENGTHS[1:], least[1:]):
-        needed = F.when(F.length(text) >= length, score).otherwise(needed)
-    return (language["lang_pred"] != UNDETERMINED) & (language["score"] >= needed)
+    for low, score in zip(_LENGTHS[1:], least[1:]):
+        needed = F.when(length >= low, score).otherwise(needed)
+    return needed
