@@ -128,3 +128,18 @@ def implied_root(leaf: Column, proof: Column) -> Column:
 def sibling_digests(proof: Column) -> Column:
     """All nodes of a proof as one text, from the leaf's run to the root's, left to right."""
     return F.array_join(F.transform(proof, lambda run: F.concat(run["before"], run["after"])), "")
+
+
+def verification(rows: DataFrame, leaf: str, delivered: str, group: str, key: str) -> DataFrame:
+    """Hold the digests of rows as ``delivered`` against the manifest of their original digests.
+
+    Returns ``key``, leaf, subroot, root, proof_sha256 (of all siblings),
+    folded_root (which the delivered digest leads to) and verified.
+    """
+    proof = F.col("merkle.proof")
+    digests = rows.select(F.col(f"`{key}`").alias(key), F.col(f"`{group}`").alias("of group"), F.col(f"`{leaf}`").alias("leaf"), F.col(f"`{delivered}`").alias("delivered digest"))
+    return (
+        with_proofs(digests, "leaf", "of group", key)
+        .select(f"`{key}`", "leaf", "merkle.subroot", "merkle.root", F.sha2(sibling_digests(proof), 256).alias("proof_sha256"),
+                implied_root(F.col("delivered digest"), proof).alias("folded_root"))
+        .withColumn("verified", F.col("folded_root") == F.col("root")))
