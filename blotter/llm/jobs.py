@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import binary_codes, language_id, ngram_join, packing, relative_parse, secret_ownership, sentence_pieces, training_order
+from blotter.llm import binary_codes, language_id, ngram_join, packing, personal_data, relative_parse, secret_ownership, sentence_pieces, training_order
 from blotter.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -50,6 +50,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_ownership.secret_summary(docs, spans)
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by fixed patterns and by weighed votes."""
+    return personal_data.personal_data_summary(_documents(spark, folder))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 4096 tokens that mix the sources evenly."""
     return packing.packed(_documents(spark, folder), tokenizer_file(WORD_TOKENIZER), WORD_TOKENIZER_END, length=4096)
