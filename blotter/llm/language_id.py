@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.llm.staging import keyed, map_arrow
+from blotter.llm.staging import keyed, map_arrow, slices
 from blotter.llm.words import utf8_buffer
 
 UNDETERMINED = "und"
@@ -111,39 +111,43 @@ def fit_language_model(docs: DataFrame, trainable: Column, id_column: str = "doc
     return LanguageModel(languages, codes.astype(np.int32), (basis.T @ (root @ weights)).astype(np.float32))
 
 
-def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Predict the language of every whole text: doc_id, lang_pred, score.
+def language_column(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """A struct of lang_pred and score for every whole text.
 
     score is the best language's output, between 0 and 1. Texts that are null
     or have no letter, and all texts under a model without languages, get
     ``und`` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = spark.sparkContext.broadcast(model)
     places: list[np.ndarray] = []
 
-    def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def predict(texts: pa.Array, readable: pa.Array) -> pa.Array:
         languages, codes, weights = shared.value
         if not places:
             table = np.full(_CODES, -1, np.int32)
             table[codes] = np.arange(len(codes))
             places.append(table)
-        scores = []
-        for low in range(0, batch.num_rows, _ROWS):
-            matrix = _presence(batch["text"].slice(low, _ROWS), places[0], len(codes))
-            scores.append((matrix @ weights) / np.sqrt(np.maximum(1, matrix.sum(1, keepdims=True))))
+        scores = [np.zeros((0, len(languages)), np.float32)]
+        for part in slices(pa.record_batch({"text": texts})):
+            for low in range(0, part.num_rows, _ROWS):
+                matrix = _presence(part["text"].slice(low, _ROWS), places[0], len(codes))
+                scores.append((matrix @ weights) / np.sqrt(np.maximum(1, matrix.sum(1, keepdims=True))))
         scores = np.concatenate(scores)
-        read = batch["readable"].to_numpy(zero_copy_only=False)
-        best = scores.argmax(1)
-        return pa.record_batch({
-            "doc_id": batch["doc_id"],
-            "lang_pred": pa.array(np.where(read, np.array(languages, object)[best], UNDETERMINED), pa.string()),
-            "score": pa.array(np.where(read, np.clip(scores.max(1), 0, 1), 0).astype(np.float64))})
+        read = readable.to_numpy(zero_copy_only=False)
+        return pa.StructArray.from_arrays([
+            pa.array(np.where(read, np.array(languages, object)[scores.argmax(1)], UNDETERMINED), pa.string()),
+            pa.array(np.where(read, np.clip(scores.max(1), 0, 1), 0).astype(np.float64))], names=["lang_pred", "score"])
+
+    readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    return F.arrow_udf(predict, "lang_pred string, score double")(text, readable)
 
+
+def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Predict the language of every whole text: doc_id, lang_pred, score, as ``language_column`` has them."""
     texts = keyed(docs, id_column, text_column)
-    if not model.languages:
-        return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return map_arrow(texts.withColumn("readable", readable), predict, "doc_id long, lang_pred string, score double")
+    return texts.select("doc_id", language_column(docs.sparkSession, model, F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def least_scores(docs: DataFrame, model: LanguageModel, held_out: Column, text_column: str = "text", language_column: str = "lang", per_language: int = 1500) -> list[float]:

@@ -81,13 +81,13 @@ def plan_rounds(tokens: dict[str, int], shares: dict[str, float] | None, window:
 
 
 def packed(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, window: int = 64, shares: dict[str, float] | None = None,
-           id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+           id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", with_ids: bool = False) -> DataFrame:
     """Pack all documents into sequences of ``length`` tokens; one row per piece of a document.
 
     Each window of ``window`` sequences holds the sources in the proportions of
     ``shares`` (by default those of the corpus). Returns doc_id, start (the
     document's tokens before the piece), length, ids_crc32 (of the ids as
-    little-endian 32-bit numbers), doc_tokens, sequence_id, offset and source.
+    little-endian 32-bit numbers), doc_tokens, sequence_id, offset and source; ``with_ids`` adds the ids themselves.
     Only the last sequence may need padding. Null and empty texts are packed as
     their end token. The driver gets one total per source.
     """
@@ -127,8 +127,8 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096, win
                 wide = np.frombuffer(ids.as_buffer(), dtype).astype("<u4")
                 for at, begin, stop in pieces(number[source], base + place, base + place + n):
                     start = begin - base - place
-                    rows.append((doc_id, start, stop - begin, zlib.crc32(wide[start:start + stop - begin]), n, at // length, at % length, source))
+                    rows.append((doc_id, start, stop - begin, zlib.crc32(wide[start:start + stop - begin]), n, at // length, at % length, source, *([wide[start:start + stop - begin].tobytes()] if with_ids else [])))
             if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", *(["ids"] if with_ids else [])])
 
-    return tokens.join(parts.drop("n"), ["source", "part"]).mapInArrow(cut, _PIECES)
+    return tokens.join(parts.drop("n"), ["source", "part"]).mapInArrow(cut, _PIECES + (", ids binary" if with_ids else ""))

@@ -7,7 +7,8 @@ stand for unknown characters. No piece reaches across the start of a run of
 blanks, so texts are encoded word by word, each distinct word once and all new
 ones in one multithreaded batch. Every distinct word is also encoded by the
 SentencePiece library and decoded again; documents report how many of their
-words differ. Ids of whole texts are decoded by the tokenizer built here.
+words differ. The tokenizer built here decodes them too: as no piece reaches
+across words, a text is restored if its words, decoded one by one, make it up.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,10 @@ from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalize
 
 from blotter.llm.staging import keyed, map_arrow
 
-#: Distinct words that a task remembers; when there are more, it starts afresh.
-MEMORY = 1_200_000
+#: Bytes of distinct words and their ids that a worker process remembers; when there are more, it starts afresh.
+MEMORY = 40 << 20
+#: About what Python needs besides for each of them.
+_OVERHEAD = 250
 _BATCH = 10_000  # words encoded at a time, as encodings are large
 _MARK = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
@@ -76,8 +80,15 @@ class PieceEncoder:
         self.tokenizer, self.judge = build_tokenizer(self.model), SentencePieceProcessor(model_file=path)
         if self.by_words:
             self.tokenizer.normalizer = None  # learn() puts the markers
+            self.inside = Tokenizer.from_str(self.tokenizer.to_str())  # keeps the blank before a word
+            self.inside.decoder = decoders.Sequence([decoders.Replace(_MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {}
         self.differing: set[str] = set()
+        self.altered: dict[str, str] = {}  # words that decode to other ones
+        self.held = 0
 
     def _words(self, text: str | None) -> list[str]:
         """Runs of blanks with the word after them; the first word gets the blank that the model puts before texts."""
@@ -86,9 +97,9 @@ class PieceEncoder:
         return _WORDS.findall(" " + text) if self.by_words else [text]
 
     def _learn(self, words: set[str]) -> None:
+        if self.held > MEMORY:
+            self._forget()
         new = list(words.difference(self.known))
-        if len(new) + len(self.known) > MEMORY:
-            self.known, self.differing, new = {}, set(), list(words)
         for low in range(0, len(new), _BATCH):
             self._learn_batch(new[low:low + _BATCH])
 
@@ -96,18 +107,24 @@ class PieceEncoder:
         bare = [word[1:] for word in new] if self.by_words else new
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([word.replace(" ", _MARK) for word in new] if self.by_words else new, add_special_tokens=False)]
         decoded = self.judge.decode(encoded)
-        for word, text, ids, judged, back in zip(new, bare, encoded, self.judge.encode(bare, num_threads=1), decoded):
+        own = (self.inside if self.by_words else self.tokenizer).decode_batch(encoded, skip_special_tokens=False)
+        for word, text, ids, judged, back, restored in zip(new, bare, encoded, self.judge.encode(bare, num_threads=1), decoded, own):
             self.known[word] = np.array(ids, "<u4").tobytes()
+            self.held += 5 * len(ids) + 2 * len(word) + _OVERHEAD
+            if restored != word:
+                self.altered[word] = restored
             # A lone blank at a text's end is a marker, which no text of its own gives.
             if word != " " and (ids != judged or (self.by_words and back != text)):
                 self.differing.add(word)
 
-    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[int]]:
-        """Ids of each text, and the number of its words that the two libraries treat differently."""
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[int], list[bool]]:
+        """Ids of each text, the number of its words that the two libraries treat differently, and whether the ids decode to it."""
         split = [self._words(text) for text in texts]
         self._learn(set().union(*split))
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        return ids, [sum(map(self.differing.__contains__, words)) if self.differing else 0 for words in split]
+        differing = [sum(map(self.differing.__contains__, words)) if self.differing else 0 for words in split]
+        decoded = [words if self.altered.keys().isdisjoint(words) else [self.altered.get(word, word) for word in words] for words in split]
+        return ids, differing, ["".join(words)[self.by_words:] == (text or "") for words, text in zip(decoded, texts)]
 
     def decode(self, ids: list[bytes | None]) -> list[str | None]:
         """Texts of little-endian 32-bit ids, in one multithreaded batch."""
@@ -115,6 +132,12 @@ class PieceEncoder:
         return [None if i is None else text for i, text in zip(ids, texts)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, so that they share its words."""
+    return PieceEncoder(model)
+
+
 def encoded_pieces(docs: DataFrame, model: str, threads: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every whole text: doc_id, n_pieces, ids (little-endian 32-bit), ids_crc32, n_differing and restored.
 
@@ -123,15 +146,10 @@ def encoded_pieces(docs: DataFrame, model: str, threads: bool = True, id_column:
     gives back the whole text. Null and empty texts have no pieces.
     ``model`` is a file that every executor can read.
     """
-    held: list[PieceEncoder] = []
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not held:
-            os.environ["TOKENIZERS_PARALLELISM"] = str(threads).lower()
-            held.append(PieceEncoder(model))
-        texts = batch["text"].to_pylist()
-        ids, differing = held[0].encode(texts)
-        restored = [back == (text or "") for back, text in zip(held[0].decode(ids), texts)]
+        os.environ["TOKENIZERS_PARALLELISM"] = str(threads).lower()
+        ids, differing, restored = _encoder(model).encode(batch["text"].to_pylist())
         return pa.record_batch({
             "doc_id": batch["doc_id"], "n_pieces": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary()),
             "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()), "n_differing": pa.array(differing, pa.int64()), "restored": pa.array(restored, pa.bool_())})
@@ -141,12 +159,9 @@ def encoded_pieces(docs: DataFrame, model: str, threads: bool = True, id_column:
 
 def decoded_pieces(encoded: DataFrame, model: str, threads: bool = True, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
     """Turn ids, as encoded_pieces gives them, back into texts: doc_id and text; null ids give a null text."""
-    held: list[PieceEncoder] = []
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not held:
-            os.environ["TOKENIZERS_PARALLELISM"] = str(threads).lower()
-            held.append(PieceEncoder(model))
-        return pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(held[0].decode(batch["text"].to_pylist()), pa.string())})
+        os.environ["TOKENIZERS_PARALLELISM"] = str(threads).lower()
+        return pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(_encoder(model).decode(batch["text"].to_pylist()), pa.string())})
 
     return map_arrow(keyed(encoded, id_column, ids_column), decode, "doc_id long, text string")

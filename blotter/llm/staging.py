@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.session import scratch_path
@@ -17,14 +19,32 @@ from blotter.session import scratch_path
 SLICE_BYTES = 4 << 20
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``staged`` writes within this block when it ends, but for those with ``keep``."""
+    made: list[str] = []
+    before = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def staged(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as a table in the shared folder and return it read back.
 
     What follows then starts from files that every executor sees, so a lost
     executor costs only its own tasks, and Spark knows the table's real size
-    when it chooses how to join it.
+    when it chooses how to join it. ``passing_tables`` limits its life.
     """
     path = scratch_path(df.sparkSession, name)
+    if not keep and (made := _passing.get()) is not None:
+        made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

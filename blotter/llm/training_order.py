@@ -8,8 +8,10 @@ Slots are dealt out by range, and each range is written as one shard in which
 every sequence takes the same number of bytes, so that a reader finds any slot
 by arithmetic and reads on from there.
 
-The order depends only on the key, so a repeated run writes equal shards, and
-one that is already complete is left as it is.
+The order depends on the key and on how the documents are dealt out in
+partitions. A repeated run writes equal shards; one that already holds the same
+sequences is left as it is, and any other is replaced. The number of sequences
+is written last, so that readers stop there even if an earlier run wrote more.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from blotter.llm.tokens import WordEncoder
 from blotter.llm.words import mix
 
 _ROUNDS = 6
+#: The file that holds the number of sequences.
+_COUNT = "sequences.txt"
 
 
 def permuted(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -106,7 +110,10 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer: str, end_id: i
                 yield pa.record_batch({"slot": rows["slot"], "shard": rows["shard"], "byte_offset": slots % per_shard * stride, "n_ids": rows["n_ids"], "ids_crc32": pa.array([zlib.crc32(s) for s in stored], pa.int64())})
 
     placed = sequences.join(parts, "part").select("number", "before", "n_ids", "ids").mapInArrow(place, "slot long, shard long, n_ids int, ids binary")
-    return staged(placed.repartitionByRange("shard").sortWithinPartitions("slot").mapInArrow(write, "slot long, shard long, byte_offset long, n_ids int, ids_crc32 long"), "slots")
+    slots = staged(placed.repartitionByRange("shard").sortWithinPartitions("slot").mapInArrow(write, "slot long, shard long, byte_offset long, n_ids int, ids_crc32 long"), "slots")
+    if count:
+        _write_once(f"{folder.rstrip('/')}/{_COUNT}", [str(count).encode()], len(str(count)))
+    return slots
 
 
 def shard_name(shard: int) -> str:
@@ -114,11 +121,13 @@ def shard_name(shard: int) -> str:
 
 
 def _write_once(target: str, stored: list[bytes], stride: int) -> None:
-    """Write under another name and rename, so that a shard is either whole or absent."""
+    """Write under another name and rename, so that a shard is either whole or absent; leave one that is the same."""
     system, path = filesystem(target)
     found = system.get_file_info(path)
     if found.type == fs.FileType.File and found.size == len(stored) * stride:
-        return
+        with system.open_input_file(path) as shard:
+            if all(shard.read(stride) == ids for ids in stored):
+                return
     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
     unfinished = f"{path}.{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished, compression=None) as out:
@@ -130,14 +139,15 @@ def _write_once(target: str, stored: list[bytes], stride: int) -> None:
 def read_training_order(folder: str, dtype: np.dtype, slot: int = 0, length: int = 2048, per_shard: int = 4096) -> Iterator[np.ndarray]:
     """Sequences in training order from ``slot`` on, reading each shard from front to back."""
     stride = length * np.dtype(dtype).itemsize
-    while True:
+    system, path = filesystem(f"{folder.rstrip('/')}/{_COUNT}")
+    if system.get_file_info(path).type != fs.FileType.File:
+        return
+    with system.open_input_file(path) as file:
+        count = int(file.read())
+    while slot < count:
         system, path = filesystem(f"{folder.rstrip('/')}/{shard_name(slot // per_shard)}")
-        if system.get_file_info(path).type != fs.FileType.File:
-            return
         with system.open_input_file(path) as shard:
             shard.seek(slot % per_shard * stride)
-            while ids := shard.read(stride):
-                yield np.frombuffer(ids, dtype)
+            for _ in range(min(count, (slot // per_shard + 1) * per_shard) - slot):
+                yield np.frombuffer(shard.read(stride), dtype)
                 slot += 1
-            if slot % per_shard:
-                return
