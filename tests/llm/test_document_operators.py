@@ -159,8 +159,10 @@ def test_training_order_is_a_permutation_that_reads_back(documents, tmp_path):
 def test_pieces_equal_those_of_the_sentencepiece_library(texts):
     encoder = sentence_pieces.PieceEncoder(PIECES)
     cases = [t for t in texts if len(t or "") < 20_000] + [" a  b\n\n c", "a ", "  ", "日本語 テキスト", "<s> hi"]
-    ids, differing = encoder.encode(cases)
+    ids, differing, restored = encoder.encode(cases)
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [encoder.judge.encode(t or "") for t in cases] and not any(differing)
+    # Judging word by word gives what decoding whole texts gives.
+    assert restored == [back == (t or "") for back, t in zip(encoder.decode(ids), cases)]
 
 
 def test_pieces_decode_to_the_whole_text(unique_documents):
