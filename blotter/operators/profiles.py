@@ -38,18 +38,6 @@ def seasonal_average(timed: DataFrame) -> DataFrame:
     return out.select("month", "avg_count", "years").orderBy("month")
 
 
-SEASONAL_AVERAGE_VIEW_SQL = """
-SELECT month, COUNT(*) / COUNT(DISTINCT yr) AS avg_count, COUNT(DISTINCT yr) AS years
-FROM {view} GROUP BY month ORDER BY month"""
-
-
-def seasonal_average_sql(timed: DataFrame, view: str = "timed_incidents") -> DataFrame:
-    """The seasonal average through Spark SQL over a temporary view; the
-    same plan as ``seasonal_average`` once Catalyst has optimised it."""
-    timed.createOrReplaceTempView(view)
-    return timed.sparkSession.sql(SEASONAL_AVERAGE_VIEW_SQL.format(view=view))
-
-
 def arrests(timed: DataFrame) -> DataFrame:
     """Rows whose arrest text reads as yes."""
     return timed.where(is_true("arrest"))

@@ -255,13 +255,6 @@ def test_csv_report_round_trip(spark, tmp_path):
         assert f.readline().strip() == "rank,block,n"
 
 
-def test_seasonal_average_through_sql_view(spark, tiny_dir):
-    from blotter.operators.profiles import seasonal_average, seasonal_average_sql
-    from blotter.plans.common import timed
-    t = timed(spark, tiny_dir)
-    assert seasonal_average_sql(t).collect() == seasonal_average(t).collect()
-
-
 def test_export_csv_round_trip(spark, tiny_dir, tmp_path):
     from blotter.sources.tables import EXPORT_CSV_HEADER, read_export_csv
     from blotter.sources.reports import CSV_OPTIONS
