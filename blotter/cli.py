@@ -1,6 +1,6 @@
 """Command line: run the nightly report batch.
 
-    python -m blotter nightly --extract PATH --out DIR [--format csv] [--shared DIR]
+    python -m blotter nightly --extract PATH --out DIR [--format csv|csv-lines] [--shared DIR]
         [--cutoff 2011-05-16] [--top-k 10] [--pairs-k 300]
 
 Uses the active Spark session (as under spark-submit) or creates one.
@@ -21,7 +21,8 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     sub = parser.add_subparsers(dest="command", required=True)
     nightly = sub.add_parser("nightly", help="write every summary report of an incident export")
     nightly.add_argument("--extract", required=True, help="path of the incident export")
-    nightly.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="file format of the export")
+    nightly.add_argument("--format", default="parquet", choices=("parquet", "csv", "csv-lines"),
+                         help="file format of the export; csv-lines is CSV without line breaks in fields, which many tasks can read at once")
     nightly.add_argument("--shared", help="folder for intermediate tables that all executors share; needed on a cluster without spark.checkpoint.dir")
     nightly.add_argument("--out", required=True, help="folder that receives one subfolder per report")
     nightly.add_argument("--cutoff", default="2011-05-16", type=dt.date.fromisoformat,

@@ -7,6 +7,8 @@ filters into the scan.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,14 +94,16 @@ EXPORT_CSV_HEADER = (
 )
 
 
-def read_export_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_export_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The fields of an export delivered as CSV files with one header line
     each, as text under the export's column names.
 
     The header names the 21 fields in order and may add Location, which is
     dropped. The schema is declared, never inferred, so a code such as 0110
     keeps its zero. Quotes and line breaks inside fields are honoured; an
-    empty field is NULL.
+    empty field is NULL. A record may then span lines, so one task reads each
+    whole file. With ``line_breaks=False`` the caller states that no field holds
+    a line break, and many tasks share a large file.
     """
     header = spark.read.option("header", "true").csv(path).columns
     names = [*EXPORT_CSV_HEADER, "Location"][:max(len(header), len(EXPORT_CSV_HEADER))]
@@ -108,7 +112,7 @@ def read_export_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -121,13 +125,13 @@ def read_export_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*(F.col(f"`{header}`").alias(name) for (name, _), header in zip(EXTRACT_FIELDS, EXPORT_CSV_HEADER)))
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The export delivered as CSV, typed like the Parquet export."""
-    text = read_export_csv_text(spark, path)
+    text = read_export_csv_text(spark, path, line_breaks)
     return text.select(*((F.col(name).try_cast(kind) if kind != S else F.col(name)).alias(name) for name, kind in EXTRACT_FIELDS))
 
 
 def read_export(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The incident export from ``parquet`` or ``csv`` files."""
-    readers = {"parquet": read_extract, "csv": read_export_csv}
+    """The incident export from ``parquet`` or ``csv`` files, or from ``csv-lines``: CSV whose fields hold no line breaks."""
+    readers = {"parquet": read_extract, "csv": read_export_csv, "csv-lines": partial(read_export_csv, line_breaks=False)}
     return readers[file_format](spark, path)

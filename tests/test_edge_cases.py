@@ -267,6 +267,22 @@ def test_export_csv_round_trip(spark, tiny_dir, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, extract.collect()), key=repr)
 
 
+def test_export_csv_without_line_breaks_is_read_in_splits(spark, tiny_dir, tmp_path):
+    from blotter.sources.reports import CSV_OPTIONS
+    from blotter.sources.tables import EXPORT_CSV_HEADER, read_export
+    one_line = Tables(spark, tiny_dir).extract().where("concat_ws('', *) not rlike '[\\r\\n]'")
+    path = str(tmp_path / "export_csv")
+    one_line.toDF(*EXPORT_CSV_HEADER).coalesce(1).write.options(**CSV_OPTIONS).csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        whole, split = (read_export(spark, path, kind) for kind in ("csv", "csv-lines"))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, one_line.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_wall_clock_is_zone_free(spark):
     from blotter.functions.values import hour_start, wall_clock_literal
     before = spark.conf.get("spark.sql.session.timeZone")
