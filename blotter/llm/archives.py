@@ -15,6 +15,7 @@ the same archive again.
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 from collections.abc import Iterator
 from hashlib import sha256
@@ -35,6 +36,7 @@ ARC_FIELDS = {
 LEAST_SHARED_PAYLOAD = 100
 #: Tasks that archives are dealt out to; with more archives, each task takes several in turn.
 MOST_TASKS = 10_000
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -44,11 +46,12 @@ class ArcRecord(NamedTuple):
     block: bytes
 
     def http_parts(self) -> tuple[bytes, bytes]:
-        """The HTTP response's head, with the blank line that ends it, and its payload."""
+        """The HTTP response's head, with the blank line that ends it, and its payload. Old servers end lines with a bare line feed."""
         if not self.block.startswith(b"HTTP/"):
             return b"", self.block
-        head, gap, payload = self.block.partition(b"\r\n\r\n")
-        return head + gap, payload
+        gap = _BLANK_LINE.search(self.block)
+        end = gap.end() if gap else len(self.block)
+        return self.block[:end], self.block[end:]
 
     def record_id(self) -> str:
         head, _ = self.http_parts()
@@ -76,7 +79,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
 
 
 def _head_value(head: bytes, name: str) -> str | None:
-    for line in head.decode("latin-1").split("\r\n"):
+    for line in head.decode("latin-1").split("\n"):
         key, colon, value = line.partition(":")
         if colon and key.strip().lower() == name.lower():
             return value.strip()
@@ -193,7 +196,7 @@ def warc_records(archives: DataFrame, key_header: str | None = None) -> DataFram
 
     def read(row: dict, stream: BinaryIO) -> Iterator[dict]:
         for fields, block in read_warc(stream):
-            key = _head_value(block.partition(b"\r\n\r\n")[0], key_header) if key_header else None
+            key = _head_value(_BLANK_LINE.split(block, 1)[0], key_header) if key_header else None
             yield {"record_id": bare(fields["WARC-Record-ID"]), "record_key": int(key) if key else None, "record_type": fields["WARC-Type"],
                    "payload_digest": fields["WARC-Payload-Digest"].partition(":")[2], "payload_bytes": int(fields["X-Payload-Length"]),
                    "refers_to_id": bare(fields.get("WARC-Refers-To")), "url": fields.get("WARC-Target-URI")}

@@ -80,6 +80,19 @@ def test_arc_records_become_warc_records(spark, tmp_path):
     assert got["http://a/ b"].payload_digest == hashlib.sha256(large).hexdigest()
 
 
+def test_heads_may_end_in_bare_line_feeds(spark, tmp_path):
+    body = b"<p>one\n\ntwo\r\n\r\nthree</p>" * 9
+    (tmp_path / "old.arc.gz").write_bytes(arc(1, [("http://old", b"HTTP/1.0 200 OK\nX-Key: 1\n\n" + body), ("http://new", b"HTTP/1.0 200 OK\r\nX-Key: 2\r\n\r\n" + body)]))
+    warcs = archives.convert_archives(spark.createDataFrame([(str(tmp_path / "old.arc.gz"),)], "path string"), str(tmp_path / "warc"), "X-Key")
+    got = {r.record_key: (r.record_type, r.payload_bytes, r.payload_digest) for r in archives.warc_records(warcs, "X-Key").collect()}
+    assert got == {1: ("response", len(body), hashlib.sha256(body).hexdigest()), 2: ("revisit", len(body), hashlib.sha256(body).hexdigest())}
+
+
+def test_no_archives_give_no_records(spark, tmp_path):
+    warcs = archives.convert_archives(spark.createDataFrame([], "path string"), str(tmp_path))
+    assert archives.warc_records(warcs).collect() == []
+
+
 def test_a_cut_archive_is_an_error():
     whole = gzip.decompress(arc(1, [("http://a", b"0123456789")]))
     with pytest.raises(EOFError):
