@@ -16,7 +16,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalize
 from blotter.llm.staging import keyed, map_arrow
 
 #: Bytes of distinct words and their ids that a worker process remembers; when there are more, it starts afresh.
-MEMORY = 40 << 20
+MEMORY = 160 << 20
 #: About what Python needs besides for each of them.
 _OVERHEAD = 250
 _BATCH = 10_000  # words encoded at a time, as encodings are large
@@ -65,6 +67,23 @@ def build_tokenizer(model: ModelProto) -> Tokenizer:
     return tokenizer
 
 
+def _not_restored(words: list[str], encoded: list[list[int]], decode: Callable[[list[int]], str], lost: int, together: bool) -> dict[str, str]:
+    """The words that decoding does not give back, with what it gives instead.
+
+    Decoding drops the first ``lost`` characters. With ``together``, words are
+    decoded as one text, and apart only where that differs from what it should be.
+    """
+    if together or len(words) == 1:
+        found = decode(list(chain.from_iterable(encoded)))
+        if found == "".join(words)[lost:]:
+            return {}
+        if len(words) == 1:
+            return {words[0]: found}
+    step = -(-len(words) // 2) if together else 1
+    parts = (_not_restored(words[low:low + step], encoded[low:low + step], decode, lost, together) for low in range(0, len(words), step))
+    return {word: found for part in parts for word, found in part.items()}
+
+
 class PieceEncoder:
     """Encode texts as little-endian 32-bit ids.
 
@@ -106,16 +125,18 @@ class PieceEncoder:
     def _learn_batch(self, new: list[str]) -> None:
         bare = [word[1:] for word in new] if self.by_words else new
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([word.replace(" ", _MARK) for word in new] if self.by_words else new, add_special_tokens=False)]
-        decoded = self.judge.decode(encoded)
-        own = (self.inside if self.by_words else self.tokenizer).decode_batch(encoded, skip_special_tokens=False)
-        for word, text, ids, judged, back, restored in zip(new, bare, encoded, self.judge.encode(bare, num_threads=1), decoded, own):
-            self.known[word] = np.array(ids, "<u4").tobytes()
+        raw, at = np.fromiter(chain.from_iterable(encoded), "<u4").tobytes(), 0
+        for word, ids, judged in zip(new, encoded, self.judge.encode(bare, num_threads=1)):
+            self.known[word] = raw[at:at + 4 * len(ids)]
+            at += 4 * len(ids)
             self.held += 5 * len(ids) + 2 * len(word) + _OVERHEAD
-            if restored != word:
-                self.altered[word] = restored
             # A lone blank at a text's end is a marker, which no text of its own gives.
-            if word != " " and (ids != judged or (self.by_words and back != text)):
+            if word != " " and ids != judged:
                 self.differing.add(word)
+        own = self.inside if self.by_words else self.tokenizer
+        self.altered |= _not_restored(new, encoded, lambda ids: own.decode(ids, skip_special_tokens=False), 0, self.by_words)
+        if self.by_words:
+            self.differing |= _not_restored(new, encoded, self.judge.decode, 1, True).keys() - {" "}
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[int], list[bool]]:
         """Ids of each text, the number of its words that the two libraries treat differently, and whether the ids decode to it."""
