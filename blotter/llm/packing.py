@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.llm.staging import slices, staged
+from blotter.llm.staging import release_memory, slices, staged
 from blotter.llm.tokens import WordEncoder
 
 _TOKENS = "doc_id long, source string, part int, place long, n_ids long, ids binary"
@@ -52,6 +52,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "do
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "source": batch["source"], "part": pa.array(np.full(len(lengths), part, np.int32)),
                 "place": pa.array(places, pa.int64()), "n_ids": pa.array(lengths), "ids": raw})
+        encoder = None
+        release_memory()
 
     return columns.mapInArrow(encode, _TOKENS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.session import scratch_path
 
 #: Text that a function gets at a time; its arrays take about ten times as much memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
@@ -89,6 +89,12 @@ def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
         yield pa.concat_batches(waiting)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps Python workers for later tasks, and they would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, column: str = "text") -> DataFrame:
     """Apply ``function`` to slices of the Arrow batches of ``df``; None gives no rows."""
 
@@ -97,6 +103,8 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
             for part in slices(batch, column):
                 if (made := function(part)) is not None:
                     yield made
+            batch = part = made = None
+            release_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.llm.staging import filesystem, keyed, slices, staged, whole_runs
+from blotter.llm.staging import filesystem, keyed, release_memory, slices, staged, whole_runs
 from blotter.llm.tokens import WordEncoder
 from blotter.llm.words import mix
 
@@ -75,6 +75,8 @@ def _sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> Dat
                 yield rows(ids[:whole], whole)
         if len(rest):
             yield rows(np.concatenate([rest, np.full(length - len(rest), end_id, rest.dtype)]), len(rest))
+        encoder = None
+        release_memory()
 
     return docs.mapInArrow(cut, "part int, number long, n_ids int, ids binary")
 
