@@ -190,6 +190,17 @@ def test_languages_are_told_apart_on_texts_not_learnt_from(spark):
     assert got[900] == got[901] == got[902] == ("und", 0.0)
 
 
+def test_least_scores_come_from_every_labelled_text(spark):
+    sounds = {"aa": ("the", "ing", "an"), "bb": ("que", "ción", "lo")}
+    rows = [(i, " ".join(prose(i, 5 + i % 9, sounds[lang])), lang) for i, lang in enumerate([*sounds] * 4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(docs, F.col("doc_id") < 200)
+    begins = docs.where("doc_id >= 200 and length(text) >= 16").withColumn("text", F.substring("text", 1, 16))
+    scores = by_id(language_id.predict_language(begins, model), "score")
+    lows = [np.percentile([scores[i][0] for i, _, of in rows if of == lang and i in scores], 0.5) for lang in sounds]
+    assert abs(language_id.least_scores(docs, model, F.col("doc_id") >= 200)[0] - min(lows)) < 2e-5
+
+
 def test_texts_that_share_an_id_are_told_apart(spark):
     passage = " ".join(f"w{i}" for i in range(40))
     one, other = f"{passage} secret=abcdefgh12", "token: zyxwvuts99"  # credentials made up for the test
