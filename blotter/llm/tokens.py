@@ -7,13 +7,13 @@ words; a table from word hash to ids does most of the work for whole batches.
 
 from __future__ import annotations
 
-import json
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from blotter.llm.words import utf8_buffer, words_of
 
@@ -36,20 +36,23 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.folds_case = self._ids("ABCDEFGHIJKLMNOPQRSTUVWXYZ") == self._ids("abcdefghijklmnopqrstuvwxyz")
-        # The same model without normalisation and splitting, for words that need neither.
-        plain = json.loads(self.tokenizer.to_str())
-        plain |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}}
-        self.plain = Tokenizer.from_str(json.dumps(plain))
+        # The model alone, for words that need neither normalisation nor splitting; it reads bytes as letters of its own.
+        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_letters = {ord(c): letters.pre_tokenize_str(c)[0][0] for c in map(chr, range(256)) if _SIMPLE.fullmatch(c)}
         probe = "étreaiai"
-        self.has_plain = self._ids(probe + ".,") == self.plain.encode(probe).ids + self._ids(".,")
+        self.has_plain = self._ids(probe + ".,") == self._plain_ids(probe) + self._ids(".,")
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word.translate(self.byte_letters))]
+
     def _forget(self) -> None:
         self.hashes, self.first, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, self.dtype)
@@ -57,7 +60,8 @@ class WordEncoder:
 
     def _index(self) -> None:
         """Where the hashes that begin with each value of the leading bits start."""
-        self.starts = np.searchsorted(self.hashes, np.arange(1 << _LEADING, dtype=np.uint64) << np.uint64(64 - _LEADING))
+        held = np.bincount((self.hashes >> np.uint64(64 - _LEADING)).astype(np.int64), minlength=1 << _LEADING)
+        self.starts = np.cumsum(held) - held
         self.closed = np.append(self.hashes, np.uint64((1 << 64) - 1))
 
     def _find(self, words: np.ndarray) -> np.ndarray:
@@ -69,22 +73,25 @@ class WordEncoder:
             open_ = open_[self.closed[at[open_]] < words[open_]]
         return at
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word; encodings are large, so few exist at a time."""
-        return [ids for low in range(0, len(words), _BATCH) for ids in self._encode_batch(words[low:low + _BATCH])]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end and how many each has; lists of ids are large, so few exist at a time."""
+        ids, lengths = [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
+        for low in range(0, len(words), _BATCH):
+            encoded = self._encode_batch(words[low:low + _BATCH])
+            lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _encode_batch(self, words: list[str]) -> list[list[int]]:
         simple = [_SIMPLE.fullmatch(w.lower() if self.folds_case else w) if self.has_plain else None for w in words]
         rest = iter(self.tokenizer.encode_batch_fast([w for w, m in zip(words, simple) if not m], add_special_tokens=False))
-        stems = iter(self.plain.encode_batch_fast([m[1] for m in simple if m], add_special_tokens=False))
         marks = {m: self._ids(m) for m in {m[2] for m in simple if m}}
-        return [next(stems).ids + marks[m[2]] if m else next(rest).ids for m in simple]
+        return [self._plain_ids(m[1]) + marks[m[2]] if m else next(rest).ids for m in simple]
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = self._encode_words(words)
-        length = np.array([len(ids) for ids in encoded], np.int64)
+        ids, length = self._encode_words(words)
         first = len(self.pool) + np.cumsum(length) - length
-        self.pool = np.concatenate([self.pool, np.fromiter((i for ids in encoded for i in ids), self.dtype, int(length.sum()))])
+        self.pool = np.concatenate([self.pool, ids])
         hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.first, self.length = hashes[order], np.concatenate([self.first, first])[order], np.concatenate([self.length, length])[order]
