@@ -145,7 +145,8 @@ def language_column(spark: SparkSession, model: LanguageModel, text: Column) ->
             pa.array(np.where(read, np.clip(scores.max(1), 0, 1), 0).astype(np.float64))], names=["lang_pred", "score"])
 
     readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.arrow_udf(predict, "lang_pred string, score double")(text, readable)
+    # Spark would predict a text again for each filter on the result, in a second Python worker, if it could repeat the call.
+    return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()(text, readable)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

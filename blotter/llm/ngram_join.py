@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blotter.llm.components import connected_components
-from blotter.llm.staging import keyed, map_arrow, staged
+from blotter.llm.staging import keyed, map_arrow, release_memory, staged
 from blotter.llm.words import hashed_ngrams, hashed_words, mix
 
 #: N-grams that one in-memory block holds at most, unless one document has more.
@@ -237,6 +237,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         grams = grams.chunk(0) if isinstance(grams, pa.ChunkedArray) else grams
         column = lambda name: batch[name].to_numpy()
         reached, links = join_block(column("doc_id"), column("copies"), column("block"), grams.flatten().to_numpy(), np.concatenate(([0], np.cumsum(grams.value_lengths().to_numpy()))), column("low")[0] != column("high")[0], percent)
+        batch, grams = batch.select(["doc_id"]), None
+        release_memory()
         return pa.table({"doc_id": batch["doc_id"], "reached": reached, "links": links})
 
     joined = staged(_dealt(sets, _candidate_groups(sets, percent)).groupBy("task", "low", "high").applyInArrow(join, "doc_id long, reached long, links long"), "ngram-links")

@@ -190,6 +190,13 @@ def test_languages_are_told_apart_on_texts_not_learnt_from(spark):
     assert got[900] == got[901] == got[902] == ("und", 0.0)
 
 
+def test_a_filter_on_the_language_does_not_predict_again(spark):
+    docs = spark.createDataFrame([(1, "one of the two", "a"), (2, "kolme tai nelja", "b")], "doc_id long, text string, lang string")
+    found = language_id.predict_language(docs, language_id.fit_language_model(docs, F.lit(True))).where("lang_pred <> 'und'")
+    assert found.count() == 2
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("predict(") == 1
+
+
 def test_least_scores_come_from_every_labelled_text(spark):
     sounds = {"aa": ("the", "ing", "an"), "bb": ("que", "ción", "lo")}
     rows = [(i, " ".join(prose(i, 5 + i % 9, sounds[lang])), lang) for i, lang in enumerate([*sounds] * 4000)]
